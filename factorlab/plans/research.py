@@ -120,3 +120,9 @@ def factor_ic_rolling(spark: SparkSession, root: str) -> DataFrame:
 
 def factor_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return S.factor_value_quantiles(FV.factor_values(clean(spark, root)))
+
+
+def return_model_train(spark: SparkSession, root: str) -> DataFrame:
+    """Linear model of next-bar return on the standard factors; out-of-sample IC after a 70% date split."""
+    from factorlab.operators.model import return_model_train as train
+    return train(clean(spark, root))
