@@ -11,6 +11,7 @@ from factorlab.operators import runs as R
 from factorlab.plans.catalog import catalog_rows, registry
 from factorlab.sources.events import parse_event_lines, event_scan as scan_events
 from factorlab.sources.tables import read_table
+from factorlab.plans.sql_common import EVENTS_CTE, REGISTRY_CTE, VALID_RECORDS_CTE
 
 
 def valid(spark: SparkSession, root: str) -> DataFrame:
@@ -92,3 +93,60 @@ def capture_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 def event_search(spark: SparkSession, root: str) -> DataFrame:
     return E.event_search(event_scan(spark, root), "timed out")
+
+
+# ----------------------------------------------------------- reference SQL
+
+RUN_REGISTRY_LATEST_SQL = f"WITH {REGISTRY_CTE} SELECT * FROM registry"
+
+RUN_KEYS_SQL = f"""WITH {REGISTRY_CTE},
+k AS (SELECT run_id, workspace_dir, strftime(start_time AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M-%SZ') AS derived_id,
+             strftime(start_time AT TIME ZONE 'UTC', '%Y%m%d_%H%M%S') AS workspace_key FROM registry)
+SELECT run_id, derived_id, workspace_key,
+       coalesce(derived_id = run_id AND ends_with(workspace_dir, '/' || workspace_key), false) AS consistent
+FROM k"""
+
+LOG_COUNTS_SQL = f"""WITH {VALID_RECORDS_CTE}
+SELECT run_id, sum(CASE WHEN stream_name = 'stdout' THEN increment ELSE 0 END)::BIGINT AS stdout_line_count,
+       sum(CASE WHEN stream_name = 'stderr' THEN increment ELSE 0 END)::BIGINT AS stderr_line_count,
+       sum(CASE WHEN stream_name = 'stderr' THEN increment ELSE 0 END) > 0 AS stderr_nonempty
+FROM inc GROUP BY run_id"""
+
+LOG_LINE_NUMBERS_SQL = f"""WITH {VALID_RECORDS_CTE}
+SELECT run_id, seq, stream_name, increment::BIGINT AS increment,
+       sum(increment) OVER (PARTITION BY run_id, stream_name ORDER BY seq
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::BIGINT AS line_count
+FROM inc"""
+
+EVENT_SCAN_SQL = f"""WITH {EVENTS_CTE}
+SELECT path, line_no, ts, level, event, run_id, workspace_dir, step, message, data FROM events"""
+
+STEP_TIMELINE_SQL = f"""WITH {EVENTS_CTE},
+lc AS (SELECT *, regexp_extract(event, '_(started|completed|failed|skipped)$', 1) AS suffix FROM events),
+l AS (SELECT * FROM lc WHERE suffix <> ''),
+ends AS (SELECT run_id, step, ts, suffix,
+           row_number() OVER (PARTITION BY run_id, step ORDER BY ts DESC,
+             CASE suffix WHEN 'failed' THEN 3 WHEN 'completed' THEN 2 ELSE 1 END DESC) AS rn
+         FROM l WHERE suffix <> 'started'),
+starts AS (SELECT run_id, step, min(ts) AS started_at FROM l WHERE suffix = 'started' GROUP BY ALL),
+keys AS (SELECT DISTINCT run_id, step FROM l)
+SELECT k.run_id, k.step, s.started_at, e.ts AS ended_at,
+       (epoch_us(e.ts) - epoch_us(s.started_at)) / 1e6 AS duration_seconds,
+       coalesce(e.suffix, 'open') AS outcome
+FROM keys k LEFT JOIN starts s ON k.run_id = s.run_id AND k.step IS NOT DISTINCT FROM s.step
+LEFT JOIN (SELECT * FROM ends WHERE rn = 1) e ON k.run_id = e.run_id AND k.step IS NOT DISTINCT FROM e.step"""
+
+CAPTURE_RECONCILE_SQL = f"""WITH {VALID_RECORDS_CTE}, {EVENTS_CTE},
+r AS (SELECT run_id, count(*) AS records FROM valid GROUP BY run_id),
+e AS (SELECT run_id, count(DISTINCT line) AS events FROM events
+      WHERE regexp_matches(event, '_(line|chunk)$') GROUP BY run_id)
+SELECT coalesce(r.run_id, e.run_id) AS run_id, coalesce(records, 0)::BIGINT AS records,
+       coalesce(events, 0)::BIGINT AS events, (coalesce(records, 0) - coalesce(events, 0))::BIGINT AS difference
+FROM r FULL JOIN e ON r.run_id = e.run_id"""
+
+EVENT_SEARCH_SQL = f"""WITH {EVENTS_CTE}
+SELECT path, line_no, run_id, ts, event FROM events
+WHERE contains(lower(coalesce(message, '')), 'timed out')
+   OR (json_type(data, '$.line') = 'VARCHAR' AND contains(lower(json_extract_string(data, '$.line')), 'timed out'))
+   OR (json_type(data, '$.preview') = 'VARCHAR'
+       AND contains(lower(json_extract_string(data, '$.preview')), 'timed out'))"""
