@@ -37,7 +37,8 @@ def publish(df: DataFrame, path: str, partition_by=(), sort_by=(), fmt: str = "p
     out = df
     if sort_by:
         n = range_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        out = out.repartitionByRange(n, *sort_by).sortWithinPartitions(*sort_by)
+        # The partition columns lead the in-file sort, so the writer keeps this order.
+        out = out.repartitionByRange(n, *sort_by).sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
