@@ -103,3 +103,20 @@ def latest_run(registry: DataFrame, counts: DataFrame) -> DataFrame:
     with_f = (runs.where(F.col("factor_count") > 0).agg(F.max_by(row, order).alias("r"))
               .select(F.lit("latest_with_factors").alias("pick"), "r.*"))
     return latest.unionByName(with_f).where(F.col("run_id").isNotNull())
+
+
+def merge_registry(records: DataFrame, table_path: str) -> DataFrame:
+    """Upsert registry records into the run table at ``table_path`` and return its current rows.
+
+    The table keeps every distinct record it was given (new records are
+    appended only if not already present), and the current row per run is the
+    ``registry_latest`` reduction of them.  Applying records in any order or in
+    several batches gives the same table; applying a batch twice, or again
+    after a stop, changes nothing.
+    """
+    from factorlab import schemas
+    from factorlab.sources.sinks import append_new
+    spark = records.sparkSession
+    append_new(records.select(*REGISTRY_COLS).distinct(), table_path, list(REGISTRY_COLS),
+               schema=schemas.RUN_LAUNCHES)
+    return registry_latest(spark.read.schema(schemas.RUN_LAUNCHES).parquet(table_path))

@@ -75,8 +75,10 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        existing = reader.parquet(path).select(*keys)
-        fresh = df.join(existing, keys, "left_anti")
+        existing = reader.parquet(path).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+        # Keys may hold NULLs (e.g. an unfinished run's end time), so they match null-safely.
+        cond = [df[k].eqNullSafe(existing[f"__k_{k}"]) for k in keys]
+        fresh = df.join(existing, cond, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
