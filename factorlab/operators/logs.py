@@ -141,10 +141,9 @@ def stream_lines(valid: DataFrame, stream: str = "stderr", block: int = SEQ_BLOC
             .select("run_id", F.col("line_number").cast("bigint"), "line"))
 
 
-def failure_tails(lines: DataFrame, status: DataFrame, k: int = 20) -> DataFrame:
-    """The last ``k`` stderr lines of every failed run."""
-    failed = status.where(F.col("status") == "failed").select("run_id")
-    mine = lines.join(failed, "run_id", "left_semi")
+def failure_tails(lines: DataFrame, failed_runs: DataFrame, k: int = 20) -> DataFrame:
+    """The last ``k`` stderr lines of every failed run (``failed_runs`` lists their run_id)."""
+    mine = lines.join(failed_runs.select("run_id"), "run_id", "left_semi")
     last = mine.groupBy("run_id").agg(F.max("line_number").alias("n"))
     return (mine.join(last, "run_id").where(F.col("line_number") > F.col("n") - k)
             .select("run_id", "line_number", "line"))

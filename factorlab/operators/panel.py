@@ -56,7 +56,12 @@ def ingest_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exact duplicate rows count once.  Rows that agree on (instrument, datetime)
     are copies of each other, so one row per key is kept.
     """
-    bars = nan_to_null(raw.select(*BAR_COLS)).dropDuplicates(["instrument", "datetime"])
+    # One hash exchange by instrument serves both the de-duplication (its keys
+    # include the instrument) and every later per-instrument window, so the
+    # factor jobs shuffle the bars once.  An instrument holds at most one row
+    # per trading day plus copies, so no partition key can grow unbounded.
+    bars = (nan_to_null(raw.select(*BAR_COLS)).repartition("instrument")
+            .dropDuplicates(["instrument", "datetime"]))
     tagged = bars.withColumn("reason", invalid_reason())
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())

@@ -43,6 +43,11 @@ def status_of(return_code, factor_count):
             .otherwise(F.lit("success")))
 
 
+def failed_runs(registry: DataFrame) -> DataFrame:
+    """Runs whose current record has a non-zero return code (status 'failed', whatever their factors)."""
+    return registry.where(F.col("return_code").isNotNull() & (F.col("return_code") != 0)).select("run_id")
+
+
 def with_factor_counts(registry: DataFrame, counts: DataFrame) -> DataFrame:
     return (registry.join(counts, "run_id", "left")
             .withColumn("factor_count", F.coalesce("factor_count", F.lit(0)).cast("bigint")))

@@ -67,7 +67,7 @@ def stderr_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def failure_tails(spark: SparkSession, root: str) -> DataFrame:
-    return L.failure_tails(stderr_lines(spark, root), run_status(spark, root), k=20)
+    return L.failure_tails(stderr_lines(spark, root), R.failed_runs(registry(spark, root)), k=20)
 
 
 def error_signatures(spark: SparkSession, root: str) -> DataFrame:
