@@ -67,3 +67,24 @@ def event_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     events = parsed.where(F.col("reason").isNull()).select(*EVENT_COLS)
     quarantine = parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line")
     return events, quarantine
+
+
+EVENT_RECORD_COLS = ("ts", "level", "event", "run_id", "workspace_dir", "step", "message")
+
+
+def append_events(events: DataFrame, path: str) -> None:
+    """Append eight-field events to ``path`` as JSON lines, one object per event.
+
+    ``ts`` is written as ISO text ending in ``Z`` (UTC).  ``data`` is JSON object
+    text kept as given (key order included); a missing, null or non-object
+    payload is written as ``{}``.  Files are only ever appended.
+    """
+    from factorlab.sources.sinks import json_scalar
+    ts_text = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    fields = {c: F.col(c) for c in EVENT_RECORD_COLS}
+    fields["ts"] = ts_text
+    parsed = F.try_parse_json(F.col("data"))
+    data = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), F.col("data")).otherwise(F.lit("{}"))
+    parts = [F.concat(F.lit(f'"{c}": '), json_scalar(fields[c])) for c in EVENT_RECORD_COLS]
+    line = F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit(', "data": '), data, F.lit("}"))
+    events.select(line.alias("value")).write.mode("append").text(path)
