@@ -189,14 +189,37 @@ def panel_scan(panel: DataFrame, memberships: DataFrame, market: str = "all",
     return bars.join(m, cond, "left_semi").select(*BAR_COLS)
 
 
-def member_days(keys: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Distinct (market, instrument, datetime) for bar keys inside some membership span."""
-    m = (memberships.where(F.col("end_date").isNull() | (F.col("start_date") <= F.col("end_date")))
-         .select("market", F.col("instrument").alias("m_instrument"), "start_date", "end_date")
-         .distinct())
-    k = keys.select("instrument", "datetime")
-    cond = (k["instrument"] == m["m_instrument"]) & in_membership(k["datetime"], m["start_date"], m["end_date"])
-    return k.join(m, cond, "inner").select("market", "instrument", "datetime").distinct()
+FAR_FUTURE = "9999-12-31"
+
+
+def merged_spans(memberships: DataFrame) -> DataFrame:
+    """Membership spans with overlaps merged per (market, instrument).
+
+    Spans with start after end are dropped; a NULL end means still a member.
+    After merging, a day lies in at most one span of a market and instrument, so
+    joins against the spans never repeat a bar.  The window runs over one
+    instrument's spans in one market, a handful of rows.
+    """
+    far = F.to_date(F.lit(FAR_FUTURE))
+    spans = (memberships.where(F.col("end_date").isNull() | (F.col("start_date") <= F.col("end_date")))
+             .select("market", "instrument", "start_date", F.coalesce("end_date", far).alias("e"))
+             .distinct())
+    w = Window.partitionBy("market", "instrument").orderBy("start_date", "e")
+    prev_end = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    tagged = spans.withColumn("new", F.when(prev_end.isNull() | (F.col("start_date") > prev_end), 1).otherwise(0))
+    grouped = tagged.withColumn("grp", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = grouped.groupBy("market", "instrument", "grp").agg(F.min("start_date").alias("start_date"),
+                                                               F.max("e").alias("e"))
+    return merged.select("market", "instrument", "start_date",
+                         F.when(F.col("e") == far, F.lit(None).cast("date")).otherwise(F.col("e")).alias("end_date"))
+
+
+def with_markets(df: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Rows of ``df`` (instrument, datetime, ...) once per market the instrument belongs to that day."""
+    m = merged_spans(memberships).select("market", F.col("instrument").alias("m_instrument"),
+                                         F.col("start_date").alias("m_start"), F.col("end_date").alias("m_end"))
+    cond = (df["instrument"] == m["m_instrument"]) & in_membership(df["datetime"], m["m_start"], m["m_end"])
+    return df.join(m, cond, "inner").drop("m_instrument", "m_start", "m_end")
 
 
 def calendar_bounds(calendar: DataFrame):
@@ -216,16 +239,15 @@ def universe_size(memberships: DataFrame, calendar: DataFrame) -> DataFrame:
     lo, hi, _ = calendar_bounds(cal)
     if lo is None:
         return memberships.sparkSession.createDataFrame([], "market string, trade_date date, members bigint")
-    spans = (memberships.where(F.col("end_date").isNull() | (F.col("start_date") <= F.col("end_date")))
-             .select("market", "instrument", "start_date", "end_date").distinct()
+    spans = (merged_spans(memberships)
              .select("market", "instrument",
                      F.greatest("start_date", _date(lo)).alias("s"),
                      F.least(F.coalesce("end_date", _date(hi)), _date(hi)).alias("e"))
              .where(F.col("s") <= F.col("e")))
     days = spans.select("market", "instrument", F.explode(F.sequence("s", "e")).alias("trade_date"))
     members = days.join(F.broadcast(cal), "trade_date", "left_semi")
-    return (members.groupBy("market", "trade_date")
-            .agg(F.count_distinct("instrument").alias("members")))
+    # Merged spans never overlap, so each member-day appears once: a plain count suffices.
+    return members.groupBy("market", "trade_date").agg(F.count("*").alias("members"))
 
 
 def bar_gaps(raw_bars: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -250,7 +272,9 @@ def bar_gaps(raw_bars: DataFrame, calendar: DataFrame) -> DataFrame:
                 .withColumn("pos", F.count("idx").over(Window.orderBy("day")
                                                        .rowsBetween(Window.unboundedPreceding, 0)))
                 .select("day", "pos", "is_trading"))
-    bars = raw_bars.select("instrument", "datetime").distinct()
+    # One exchange by instrument serves the de-duplication, the per-instrument
+    # bounds and the gap window below.
+    bars = raw_bars.select("instrument", "datetime").repartition("instrument").distinct()
     ends = bars.groupBy("instrument").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
     trading = bars.join(F.broadcast(cal.withColumnRenamed("trade_date", "datetime")), "datetime", "left_semi")
     points = (trading.unionByName(ends.select("instrument", F.col("first").alias("datetime")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from factorlab.functions.series import guarded_corr
 from factorlab.operators.factors import factor_label_pairs, label_name
-from factorlab.operators.panel import in_membership
 
 DECILES = tuple(round(0.1 * k, 1) for k in range(1, 10))
 
@@ -182,18 +181,19 @@ def universe_ic(panel: DataFrame, memberships: DataFrame, factors: dict[str, Col
                 min_pairs: int = 3) -> DataFrame:
     """IC summary of each factor within each market's members on each date.
 
-    Factor values and labels are computed over all clean bars first, then each
-    bar is matched to the markets it belongs to that day (an equi-join on the
-    instrument with a date-range condition, deduplicated per market).
+    Factor values and labels are computed over all clean bars first; the wide
+    rows (still partitioned by instrument) are then matched to the merged
+    membership spans of each market, so a bar joins each market at most once
+    and the big side is not shuffled again before the daily aggregate.
     """
-    long = labelled(panel, factors)
-    m = (memberships.where(F.col("end_date").isNull() | (F.col("start_date") <= F.col("end_date")))
-         .select("market", F.col("instrument").alias("m_instrument"), "start_date", "end_date").distinct())
-    keys = panel.select("instrument", "datetime")
-    cond = (keys["instrument"] == m["m_instrument"]) & in_membership(keys["datetime"], m["start_date"], m["end_date"])
-    member = keys.join(m, cond, "inner").select("market", "instrument", "datetime").distinct()
-    joined = _pairs(long).join(member, ["instrument", "datetime"])
-    daily = daily_ic(joined, keys=("market", "factor", "datetime"), min_pairs=min_pairs)
+    from factorlab.functions import series
+    from factorlab.operators.factors import factor_frame, to_long
+    from factorlab.operators.panel import with_markets
+    factors = factors or series.default_factors()
+    wide = factor_frame(panel, factors, horizons=(1,))
+    member = with_markets(wide, memberships)
+    long = to_long(member, factors.keys(), keep=("market", label_name(1))).withColumnRenamed(label_name(1), "label")
+    daily = daily_ic(long, keys=("market", "factor", "datetime"), min_pairs=min_pairs)
     return (daily.groupBy("market", "factor")
             .agg(F.count("ic").cast("bigint").alias("days"), F.avg("ic").alias("ic_mean")))
 

@@ -129,3 +129,12 @@ def test_empty_dataset_is_not_written(spark, scratch):
     empty = spark.createDataFrame([], SCHEMA)
     assert write_panel(empty, f"{scratch}/x", "full") is False
     assert not panel_exists(spark, f"{scratch}/x")
+
+
+def test_merged_spans(spark):
+    mem = spark.createDataFrame([("m", "A", d("2024-01-01"), d("2024-01-05")), ("m", "A", d("2024-01-03"), d("2024-01-08")),
+                                 ("m", "A", d("2024-01-10"), None), ("m", "A", d("2024-01-12"), d("2024-01-15")),
+                                 ("m", "A", d("2024-01-20"), d("2024-01-19")), ("n", "A", d("2024-01-01"), d("2024-01-01"))],
+                                "market string, instrument string, start_date date, end_date date")
+    got = sorted((r.market, str(r.start_date), str(r.end_date)) for r in P.merged_spans(mem).collect())
+    assert got == [("m", "2024-01-01", "2024-01-08"), ("m", "2024-01-10", "None"), ("n", "2024-01-01", "2024-01-01")]
