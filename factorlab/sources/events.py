@@ -23,6 +23,26 @@ def _text(v: Column, name: str) -> Column:
     return F.when(_type_of(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
 
 
+# A JSON string literal, escapes included (unrolled so matching depth grows only with escapes).
+JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+
+
+def _structure(text: Column) -> Column:
+    """Structural characters of JSON text once string literals are emptied."""
+    return F.regexp_replace(F.regexp_replace(text, JSON_STRING, '""'), r'[^{}\[\]:,]', "")
+
+
+def single_json_object(line: Column, parsed: Column) -> Column:
+    """True when ``line`` is exactly one JSON object (the parser itself ignores trailing text).
+
+    The line must open with '{' and close with '}' outside string literals, and
+    carry as many structural characters as the value parsed from it (the parser
+    re-serialises with sorted keys, so only the count is comparable).
+    """
+    shape = F.regexp_replace(line, JSON_STRING, '""').rlike(r"(?s)^\s*\{.*\}\s*$")
+    return parsed.isNotNull() & shape & (F.length(_structure(line)) == F.length(_structure(F.to_json(parsed))))
+
+
 def parse_event_ts(text: Column) -> Column:
     date = F.regexp_extract(text, EVENT_TS_PATTERN, 1)
     time = F.regexp_extract(text, EVENT_TS_PATTERN, 2)
@@ -39,7 +59,7 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     nonblank = distinct.where(F.regexp_replace("line", r"(?U)\s", "") != "")
     v = F.col("__v")
     parsed = nonblank.withColumn("__v", F.try_parse_json("line"))
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    is_object = single_json_object(F.col("line"), v)
     ts_text = _text(v, "ts")
     ts = parse_event_ts(ts_text)
     level, event, run_id = _text(v, "level"), _text(v, "event"), _text(v, "run_id")

@@ -49,3 +49,25 @@ def test_workspace_directory_reader(spark, scratch):
         fh.write("x")
     rows = read_workspace_files(spark, os.path.join(scratch, "workspaces")).collect()
     assert sorted((r.run_id, os.path.basename(r.path)) for r in rows) == [("run1", "f.py"), ("run1", "s.json")]
+
+
+def test_event_line_validity_rules(spark):
+    # Event lines made up for the test: valid, odd payloads and invalid shapes.
+    lines = [
+        '{"ts": "2026-01-01T00:00:00Z", "level": "INFO", "event": "a_started", "run_id": "r", "data": {"b": 1, "a": 2}}',
+        '{"ts": "2026-01-01T00:00:00.5Z", "level": "INFO", "event": "a", "run_id": "r", "data": "{not object"}',
+        '{"ts": "2026-01-01T00:00:00.123456Z", "level": "INFO", "event": "a", "run_id": "r", "message": 5}',
+        '{"ts": "2026-01-01T00:00:00", "level": "INFO", "event": "a", "run_id": "r"}',
+        '{"ts": "2026-01-01T00:00:00Z", "level": "", "event": "a", "run_id": "r"}',
+        'xx{"ts": "2026-01-01T00:00:00Z", "level": "INFO", "event": "a", "run_id": "r"}',
+        '[1, 2]',
+        '   ',
+        '{"ts": "2026-01-01T00:00:00Z", "level": "INFO", "event": "a", "run_id": "r", "data": null} trailing',
+    ]
+    df = spark.createDataFrame([("p", i + 1, x) for i, x in enumerate(lines)], "path string, line_no bigint, line string")
+    events, quarantine = event_scan(df)
+    got = {r.line_no: (r.data, r.message, str(r.ts)) for r in events.collect()}
+    assert got == {1: ('{"b":1,"a":2}', None, "2026-01-01 00:00:00"),
+                   2: ("{}", None, "2026-01-01 00:00:00.500000"),
+                   3: ("{}", None, "2026-01-01 00:00:00.123456")}
+    assert sorted(r.line_no for r in quarantine.collect()) == [4, 5, 6, 7, 9]
