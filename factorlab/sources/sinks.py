@@ -62,11 +62,12 @@ def write_json_file(spark: SparkSession, path: str, payload: dict) -> None:
     write_text_file(spark, path, json.dumps(payload, indent=2, ensure_ascii=False) + "\n")
 
 
-def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) -> DataFrame:
+def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) -> None:
     """Append the rows of ``df`` whose ``keys`` are not in the table at ``path`` yet.
 
     Rows already present are never rewritten, so repeating the append after a
-    stop adds nothing twice.  Returns the rows that were appended.
+    stop adds nothing twice.  Nothing is returned: the anti-join, evaluated
+    again after the append, would no longer find the rows it just added.
     """
     spark = df.sparkSession
     keys = list(keys)
@@ -83,7 +84,6 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return fresh
 
 
 def json_scalar(c: Column) -> Column:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factorlab import schemas
 from factorlab.functions.text import line_increment, decode_utf8, strip_trailing_newlines
 from factorlab.operators import logs as L
 from factorlab.session import path_exists
@@ -32,13 +31,11 @@ def read_counts(spark: SparkSession, out_root: str) -> DataFrame:
         "run_id", "stdout_line_count", "stderr_line_count", "stderr_nonempty")
 
 
-def events_for(records: DataFrame) -> DataFrame:
-    """Events of valid records (already decoded, each (run_id, seq) once) with running line counts."""
-    numbered = L.log_line_numbers(records).select("run_id", "seq", "line_count")
-    r = records.join(numbered, ["run_id", "seq"])
+def event_rows(numbered: DataFrame) -> DataFrame:
+    """Events of decoded valid records that already carry their running ``line_count``."""
     is_chunk = F.col("is_chunk")
     stream = F.col("stream_name")
-    return r.select(
+    return numbered.select(
         "run_id", "seq", "ts",
         F.when(stream == "stderr", F.lit("ERROR")).otherwise(F.lit("INFO")).alias("level"),
         F.concat(F.lit("miner_"), stream, F.when(is_chunk, F.lit("_chunk")).otherwise(F.lit("_line"))).alias("event"),
@@ -51,47 +48,100 @@ def events_for(records: DataFrame) -> DataFrame:
         F.when(is_chunk, F.octet_length("payload").cast("bigint")).alias("bytes"))
 
 
-def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str) -> None:
+def events_for(records: DataFrame) -> DataFrame:
+    """Events of valid records (already decoded, each (run_id, seq) once) with running line counts."""
+    numbered = L.log_line_numbers(records).select("run_id", "seq", "line_count")
+    return event_rows(records.join(numbered, ["run_id", "seq"]))
+
+
+def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
+                      block: int = L.SEQ_BLOCK) -> None:
     """Turn captured records into events and raw per-run text logs as they arrive.
 
     Each batch: records of unknown streams go to the quarantine; new valid
-    records (by (run_id, seq)) are appended to the record table partitioned by
-    run; then the events and raw logs of the runs touched by the batch are
-    recomputed from that table and replace those runs' partitions.  Records
-    arriving late or twice therefore still give line counts in ``seq`` order.
+    records (by (run_id, seq)) are appended to the record table, partitioned by
+    run and ``seq`` block.  Then, per run, only the blocks from the earliest new
+    record onwards are recomputed: their line-count totals, their events (line
+    numbers continue from the totals of earlier blocks) and their raw text
+    pieces replace those blocks' partitions.  Records that arrive late or twice
+    still get line counts in ``seq`` order, and a run that keeps growing costs
+    only its newest blocks per batch.
     """
-    rec_path = f"{out_root}/records"
+    rec_path, tot_path = f"{out_root}/records", f"{out_root}/block_totals"
+
+    def overwrite(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "blk").parquet(path))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             write_batch(L.invalid_records(batch), f"{out_root}/quarantine", batch_id)
-            valid = batch.where(F.col("stream_name").isin(*L.STREAMS)).dropDuplicates(["run_id", "seq"])
+            valid = (batch.where(F.col("stream_name").isin(*L.STREAMS)).dropDuplicates(["run_id", "seq"])
+                     .withColumn("blk", F.floor(F.col("seq") / F.lit(block))))
+            if valid.isEmpty():
+                return
             fresh = valid
             if path_exists(spark, rec_path):
-                known = spark.read.schema(schemas.LOG_RECORDS).parquet(rec_path).select("run_id", "seq")
+                known = spark.read.parquet(rec_path).select("run_id", "seq")
                 fresh = valid.join(known, ["run_id", "seq"], "left_anti")
-            fresh.write.mode("append").partitionBy("run_id").parquet(rec_path)
-            touched = batch.where(F.col("stream_name").isin(*L.STREAMS)).select("run_id").distinct()
-            all_recs = (spark.read.parquet(rec_path).join(touched, "run_id", "left_semi")
-                        .dropDuplicates(["run_id", "seq"]))
-            decoded = (all_recs.withColumn("text", decode_utf8("payload"))
-                       .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text"))))
-            decoded.persist()
+            fresh.write.mode("append").partitionBy("run_id", "blk").parquet(rec_path)
+            # Affected blocks come from the batch itself, never from ``fresh``: re-evaluated
+            # after the append, the anti-join would find its own rows and come back empty.
+            start = valid.groupBy("run_id").agg(F.min("blk").alias("from_blk")).persist()
             try:
-                (events_for(decoded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("run_id").parquet(f"{out_root}/events"))
-                (L.console_merge(decoded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("run_id").parquet(f"{out_root}/raw_logs"))
+                recs = (spark.read.parquet(rec_path).join(start, "run_id")
+                        .where(F.col("blk") >= F.col("from_blk")).drop("from_blk")
+                        .dropDuplicates(["run_id", "seq"]))
+                decoded = (recs.withColumn("text", decode_utf8("payload"))
+                           .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text")))).persist()
+                try:
+                    totals = decoded.groupBy("run_id", "stream_name", "blk").agg(F.sum("increment").alias("total"))
+                    overwrite(totals, tot_path)
+                    spark.catalog.refreshByPath(tot_path)
+                    all_totals = spark.read.parquet(tot_path).join(start.select("run_id"), "run_id", "left_semi")
+                    offsets = all_totals.withColumn("offset", F.coalesce(F.sum("total").over(
+                        Window.partitionBy("run_id", "stream_name").orderBy("blk")
+                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                    within = F.sum("increment").over(Window.partitionBy("run_id", "stream_name", "blk").orderBy("seq"))
+                    numbered = (decoded.join(offsets.select("run_id", "stream_name", "blk", "offset"),
+                                             ["run_id", "stream_name", "blk"])
+                                .withColumn("line_count", (F.col("offset") + within).cast("bigint")))
+                    overwrite(event_rows(numbered).withColumn("blk", F.floor(F.col("seq") / F.lit(block))),
+                              f"{out_root}/events")
+                    overwrite(block_texts(decoded), f"{out_root}/raw_logs")
+                finally:
+                    decoded.unpersist()
             finally:
-                decoded.unpersist()
+                start.unpersist()
         finally:
             batch.unpersist()
 
     run_to_completion(records_stream.writeStream.foreachBatch(sink), checkpoint)
 
 
+def block_texts(decoded: DataFrame) -> DataFrame:
+    """Console, stdout and stderr text pieces of each (run_id, blk), in ``seq`` order."""
+    def concat_where(cond):
+        return F.array_join(F.transform(
+            F.array_sort(F.collect_list(F.when(cond, F.struct("seq", "text")))), lambda p: p["text"]), "")
+    return decoded.groupBy("run_id", "blk").agg(
+        concat_where(F.lit(True)).alias("console"),
+        concat_where(F.col("stream_name") == "stdout").alias("stdout_text"),
+        concat_where(F.col("stream_name") == "stderr").alias("stderr_text"))
+
+
+def read_raw_logs(spark: SparkSession, out_root: str) -> DataFrame:
+    """Each run's console, stdout and stderr texts, joined from their block pieces in order."""
+    pieces = spark.read.parquet(f"{out_root}/raw_logs")
+
+    def join_blocks(field):
+        return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("blk", field))),
+                                        lambda p: p[field]), "")
+    return pieces.groupBy("run_id").agg(*[join_blocks(c).alias(c) for c in ("console", "stdout_text", "stderr_text")])
+
+
 def read_log_events(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/events"
     if not path_exists(spark, path):
