@@ -56,12 +56,11 @@ def ingest_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exact duplicate rows count once.  Rows that agree on (instrument, datetime)
     are copies of each other, so one row per key is kept.
     """
-    # One hash exchange by instrument serves both the de-duplication (its keys
-    # include the instrument) and every later per-instrument window, so the
-    # factor jobs shuffle the bars once.  An instrument holds at most one row
-    # per trading day plus copies, so no partition key can grow unbounded.
-    bars = (nan_to_null(raw.select(*BAR_COLS)).repartition("instrument")
-            .dropDuplicates(["instrument", "datetime"]))
+    # De-duplication is an aggregate, so copies collapse inside each map task
+    # before any shuffle: even a bar delivered millions of times costs one row
+    # per task.  The de-duplicated panel holds one row per instrument and day,
+    # so the later per-instrument windows have bounded partitions.
+    bars = nan_to_null(raw.select(*BAR_COLS)).dropDuplicates(["instrument", "datetime"])
     tagged = bars.withColumn("reason", invalid_reason())
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())
@@ -272,9 +271,8 @@ def bar_gaps(raw_bars: DataFrame, calendar: DataFrame) -> DataFrame:
                 .withColumn("pos", F.count("idx").over(Window.orderBy("day")
                                                        .rowsBetween(Window.unboundedPreceding, 0)))
                 .select("day", "pos", "is_trading"))
-    # One exchange by instrument serves the de-duplication, the per-instrument
-    # bounds and the gap window below.
-    bars = raw_bars.select("instrument", "datetime").repartition("instrument").distinct()
+    # Copies collapse map-side in the distinct aggregate before any shuffle.
+    bars = raw_bars.select("instrument", "datetime").distinct()
     ends = bars.groupBy("instrument").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
     trading = bars.join(F.broadcast(cal.withColumnRenamed("trade_date", "datetime")), "datetime", "left_semi")
     points = (trading.unionByName(ends.select("instrument", F.col("first").alias("datetime")))
