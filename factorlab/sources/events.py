@@ -49,8 +49,8 @@ def parse_event_ts(text: Column) -> Column:
     frac = F.regexp_extract(text, EVENT_TS_PATTERN, 3)
     frac = F.rpad(F.when(frac == "", F.lit(".")).otherwise(frac), 7, "0")
     return F.when(text.rlike(EVENT_TS_PATTERN),
-                  F.try_to_timestamp(F.concat(date, F.lit(" "), time, frac),
-                                     F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")))
+                  F.try_to_timestamp(F.concat(date, F.lit(" "), time, frac, F.lit("+00:00")),
+                                     F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:

@@ -119,3 +119,16 @@ def test_sync_replaces_whole_datasets_and_converges(spark, scratch):
              sync.sync_job(spark, state, f"{scratch}/remote", f"{scratch}/local", f"{scratch}/state2").collect()}
     assert again["d1"] == "not_newer" and again["d2"] == "remote_newer"
     assert spark.read.parquet(f"{scratch}/state/sync_log").count() == 1
+
+
+def test_manifest_time_forms(spark):
+    rows = ["2026-02-10T09:00", "2026-02-10 09:00:24.5", "2026-02-10T09:00.5", "2026-02-10T09:00:24+05:30",
+            "2026-02-10T25:00:00", "2026", "2026-02-10T09:00:24.1234567"]
+    m = spark.createDataFrame([("d", f"s{i}", x, None, None, None) for i, x in enumerate(rows)],
+                              "dataset string, side string, exported_at string, symbol_count bigint, "
+                              "date_range struct<start:string,end:string>, checked_at timestamp")
+    got = {r.side: (r.state, None if r.exported_utc is None else str(r.exported_utc))
+           for r in manifest_times(m).collect()}
+    assert got == {"s0": ("ok", "2026-02-10 09:00:00"), "s1": ("ok", "2026-02-10 09:00:24.500000"),
+                   "s2": ("unparsable", None), "s3": ("ok", "2026-02-10 03:30:24"), "s4": ("unparsable", None),
+                   "s5": ("unparsable", None), "s6": ("unparsable", None)}
