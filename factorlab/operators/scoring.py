@@ -212,3 +212,34 @@ def factor_value_quantiles(values: DataFrame, qs=DECILES, accuracy: int = 10000)
     qarr = F.array(*[F.lit(float(q)) for q in qs])
     return (agg.select("factor", qarr.alias("qs"), F.posexplode("vals").alias("i", "value"))
             .select("factor", F.element_at("qs", F.col("i") + 1).alias("q"), "value"))
+
+
+def factor_turnover(values: DataFrame, groups: int = 5) -> DataFrame:
+    """Mean daily turnover of each factor's top group: the share of today's top names new since the last date.
+
+    Per factor and date with at least ``groups`` non-NULL values, values are
+    ranked ascending (ties by instrument) and the k-th of N goes to group
+    floor((k-1)*groups/N)+1, as in the layered return report; the top group is
+    the highest.  The previous date is the factor's previous date with a top
+    group.  turnover = 1 - |top today and top on the previous date| / |top today|.
+    The date list per factor is bounded by the calendar, so its window is small.
+    """
+    vals = values.where(F.col("value").isNotNull()).select("factor", "datetime", "instrument", "value")
+    day = Window.partitionBy("factor", "datetime")
+    ranked = (vals.withColumn("k", F.row_number().over(day.orderBy("value", "instrument")))
+              .withColumn("n", F.count("*").over(day))
+              .where(F.col("n") >= groups)
+              .withColumn("grp", F.floor((F.col("k") - 1) * groups / F.col("n")) + 1))
+    top = ranked.where(F.col("grp") == groups).select("factor", "datetime", "instrument")
+    dates = top.select("factor", "datetime").distinct()
+    prev = dates.withColumn("prev", F.lag("datetime").over(Window.partitionBy("factor").orderBy("datetime"))) \
+        .where(F.col("prev").isNotNull())
+    today = top.join(prev, ["factor", "datetime"])
+    before = top.select("factor", F.col("datetime").alias("prev"), "instrument")
+    kept = today.join(before, ["factor", "prev", "instrument"], "left_semi") \
+        .groupBy("factor", "datetime").agg(F.count("*").alias("kept"))
+    size = today.groupBy("factor", "datetime").agg(F.count("*").alias("size"))
+    daily = size.join(kept, ["factor", "datetime"], "left") \
+        .select("factor", (F.lit(1.0) - F.coalesce("kept", F.lit(0)) / F.col("size")).alias("turnover"))
+    return daily.groupBy("factor").agg(F.count("*").cast("bigint").alias("days"),
+                                       F.avg("turnover").alias("mean_turnover"))

@@ -119,6 +119,11 @@ def factor_ic_rolling(spark: SparkSession, root: str) -> DataFrame:
     return S.factor_ic_rolling(S.factor_ic(clean(spark, root)), 20)
 
 
+def factor_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily turnover of each standard factor's top quintile."""
+    return S.factor_turnover(FV.factor_values(clean(spark, root)), groups=5)
+
+
 def factor_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return S.factor_value_quantiles(FV.factor_values(clean(spark, root)))
 
@@ -229,3 +234,16 @@ SELECT market, factor, count(ic) AS days, avg(ic) AS ic_mean FROM d GROUP BY mar
 FACTOR_IC_ROLLING_SQL = f"""WITH {FACTORS_CTE}
 SELECT factor, datetime, avg(ic) OVER f AS ic_mean_w, count(ic) OVER f AS ic_days FROM ic
 WINDOW f AS (PARTITION BY factor ORDER BY datetime ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+FACTOR_TURNOVER_SQL = f"""WITH {FACTORS_CTE},
+v AS (SELECT factor, datetime, instrument, value FROM fv WHERE value IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY factor, datetime ORDER BY value, instrument) AS k,
+             count(*) OVER (PARTITION BY factor, datetime) AS n FROM v),
+top AS (SELECT factor, datetime, instrument FROM k WHERE n >= 5 AND floor((k - 1) * 5 / n) + 1 = 5),
+d AS (SELECT DISTINCT factor, datetime FROM top),
+p AS (SELECT factor, datetime, lag(datetime) OVER (PARTITION BY factor ORDER BY datetime) AS prev FROM d),
+daily AS (SELECT t.factor, t.datetime,
+            1.0 - count(b.instrument) / count(*) AS turnover
+          FROM top t JOIN p ON t.factor = p.factor AND t.datetime = p.datetime AND p.prev IS NOT NULL
+          LEFT JOIN top b ON b.factor = t.factor AND b.datetime = p.prev AND b.instrument = t.instrument
+          GROUP BY t.factor, t.datetime)
+SELECT factor, count(*) AS days, avg(turnover) AS mean_turnover FROM daily GROUP BY factor"""

@@ -39,6 +39,7 @@ CASES = {
     "factor_ic_decay": (research.factor_ic_decay, research.FACTOR_IC_DECAY_SQL),
     "universe_ic": (research.universe_ic, research.UNIVERSE_IC_SQL),
     "factor_ic_rolling": (research.factor_ic_rolling, research.FACTOR_IC_ROLLING_SQL),
+    "factor_turnover": (research.factor_turnover, research.FACTOR_TURNOVER_SQL),
     "run_registry_latest": (runs.run_registry_latest, runs.RUN_REGISTRY_LATEST_SQL),
     "run_keys": (runs.run_keys, runs.RUN_KEYS_SQL),
     "log_counts": (runs.log_counts, runs.LOG_COUNTS_SQL),
