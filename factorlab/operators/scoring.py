@@ -12,8 +12,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorlab.functions.series import guarded_corr
-from factorlab.operators.factors import factor_label_pairs, label_name
+from factorlab.functions import series
+from factorlab.functions.series import by_instrument, guarded_corr, momentum
+from factorlab.operators.factors import factor_frame, factor_label_pairs, label_name, to_long
+from factorlab.operators.panel import with_markets
 
 DECILES = tuple(round(0.1 * k, 1) for k in range(1, 10))
 
@@ -57,7 +59,6 @@ def factor_ic_summary(ic: DataFrame) -> DataFrame:
 
 def momentum_ic_report(history: DataFrame, n: int = 10, min_pairs: int = 3) -> DataFrame:
     """Does ``n``-bar momentum predict the next bar's return?  One row: days, ic_mean, ic_ir."""
-    from factorlab.functions.series import momentum
     ic = factor_ic(history, {f"MOM_{n}": momentum(n)}, min_pairs=min_pairs)
     return ic.agg(F.count("ic").cast("bigint").alias("days"), F.avg("ic").alias("ic_mean"),
                   F.try_divide(F.avg("ic"), F.stddev_samp("ic")).alias("ic_ir"))
@@ -116,9 +117,6 @@ def factor_group_returns(panel: DataFrame, factors: dict[str, Column] | None = N
 def factor_autocorr(panel: DataFrame, factors: dict[str, Column] | None = None,
                     min_pairs: int = 3) -> DataFrame:
     """Mean daily cross-sectional correlation of each factor with its previous-bar value."""
-    from factorlab.operators.factors import factor_frame, to_long
-    from factorlab.functions.series import by_instrument
-    from factorlab.functions import series
     factors = factors or series.default_factors()
     wide = factor_frame(panel, factors, horizons=())
     w = by_instrument()
@@ -142,8 +140,6 @@ def factor_correlation(panel: DataFrame, factors: dict[str, Column] | None = Non
     Factor pairs come from the fixed factor list (a parameter), not from data
     rows, so each bar yields one row per factor pair.
     """
-    from factorlab.operators.factors import factor_frame
-    from factorlab.functions import series
     factors = factors or series.default_factors()
     names = sorted(factors)
     wide = factor_frame(panel, factors, horizons=())
@@ -164,7 +160,6 @@ def factor_correlation(panel: DataFrame, factors: dict[str, Column] | None = Non
 def factor_ic_decay(panel: DataFrame, factors: dict[str, Column] | None = None,
                     horizons=(1, 2, 3, 4, 5), min_pairs: int = 3) -> DataFrame:
     """Mean daily IC of each factor against returns over several horizons."""
-    from factorlab.functions import series
     factors = factors or series.default_factors()
     long = factor_label_pairs(panel, factors, horizons=horizons)
     stacked = long.select(
@@ -186,9 +181,6 @@ def universe_ic(panel: DataFrame, memberships: DataFrame, factors: dict[str, Col
     membership spans of each market, so a bar joins each market at most once
     and the big side is not shuffled again before the daily aggregate.
     """
-    from factorlab.functions import series
-    from factorlab.operators.factors import factor_frame, to_long
-    from factorlab.operators.panel import with_markets
     factors = factors or series.default_factors()
     wide = factor_frame(panel, factors, horizons=(1,))
     member = with_markets(wide, memberships)

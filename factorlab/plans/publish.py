@@ -13,7 +13,7 @@ from factorlab.operators import catalog as C
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
 from factorlab.session import path_exists, read_text_file, work_dir, write_text_file
-from factorlab.sources.sinks import append_new, json_scalar, new_version, render_factor_list
+from factorlab.sources.sinks import append_new, new_version, render_factor_list
 from factorlab.sources.tables import read_table
 
 LEGACY_FILE = "discovered_factors.yaml"

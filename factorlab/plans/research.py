@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlab.functions import series
 from factorlab.operators import factors as FV
-from factorlab.operators import panel as P
+from factorlab.operators.model import return_model_train as train_return_model
 from factorlab.operators import scoring as S
 from factorlab.plans.panel import clean, history
 from factorlab.sources.tables import read_table
@@ -130,8 +130,7 @@ def factor_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def return_model_train(spark: SparkSession, root: str) -> DataFrame:
     """Linear model of next-bar return on the standard factors; out-of-sample IC after a 70% date split."""
-    from factorlab.operators.model import return_model_train as train
-    return train(clean(spark, root))
+    return train_return_model(clean(spark, root))
 
 
 # ----------------------------------------------------------- reference SQL
