@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.text import decode_utf8, line_increment, newline_count
+from factorlab.session import checkpoint_root
 
 STREAMS = ("stdout", "stderr")
 SEQ_BLOCK = 1 << 16
@@ -162,8 +163,11 @@ def frequent_lines(lines: DataFrame, phi: float = 0.001, epsilon: float = 0.0005
 
     Counting is a grouped aggregate that combines partially in every map task,
     so repeated lines shrink before the shuffle; counts are exact, which meets
-    any ``epsilon`` tolerance.  The total is one global count.
+    any ``epsilon`` tolerance.
     """
-    counts = lines.groupBy("line").agg(F.count("*").alias("est_count"))
-    total = lines.count()
+    checkpoint_root(lines.sparkSession)
+    # Materialise the per-line counts once in the shared checkpoint folder; the
+    # total and the report both read them, so the lines are computed only once.
+    counts = lines.groupBy("line").agg(F.count("*").alias("est_count")).checkpoint()
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.where(F.col("est_count") >= F.lit(phi * total)).select("line", F.col("est_count").cast("bigint"))
