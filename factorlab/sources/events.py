@@ -34,15 +34,22 @@ def _structure(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, JSON_STRING, '""'), r'[^{}\[\]:,]', "")
 
 
+# One object whose members nest at most one level (string literals already emptied).
+FLAT_OBJECT = r"^\s*+\{[^{}\[\]]*+(?:(?:\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\])[^{}\[\]]*+)*+\}\s*+$"
+
+
 def single_json_object(line: Column, parsed: Column) -> Column:
     """True when ``line`` is exactly one JSON object (the parser itself ignores trailing text).
 
-    The line must open with '{' and close with '}' outside string literals, and
-    carry as many structural characters as the value parsed from it (the parser
-    re-serialises with sorted keys, so only the count is comparable).
+    With string literals emptied, a line of one object with shallow members is
+    recognised by pattern alone.  Other lines must open with '{' and close with
+    '}' and carry as many structural characters as the value parsed from them
+    (the parser re-serialises with sorted keys, so only the count is comparable).
     """
-    shape = F.regexp_replace(line, JSON_STRING, '""').rlike(r"(?s)^\s*\{.*\}\s*$")
-    return parsed.isNotNull() & shape & (F.length(_structure(line)) == F.length(_structure(F.to_json(parsed))))
+    emptied = F.regexp_replace(line, JSON_STRING, '""')
+    shape = emptied.rlike(r"(?s)^\s*\{.*\}\s*$")
+    same_structure = F.length(_structure(line)) == F.length(_structure(F.to_json(parsed)))
+    return parsed.isNotNull() & F.when(emptied.rlike(FLAT_OBJECT), F.lit(True)).otherwise(shape & same_structure)
 
 
 def parse_event_ts(text: Column) -> Column:

@@ -71,3 +71,15 @@ def test_event_line_validity_rules(spark):
                    2: ("{}", None, "2026-01-01 00:00:00.500000"),
                    3: ("{}", None, "2026-01-01 00:00:00.123456")}
     assert sorted(r.line_no for r in quarantine.collect()) == [4, 5, 6, 7, 9]
+
+
+def test_single_object_check(spark):
+    from factorlab.sources.events import single_json_object
+    # Lines made up for the test, shallow and deep, with and without trailing text.
+    cases = {'{"a": 1}': True, '{"a": {"b": [1, 2]}, "c": "}{"}': True, '{"a": {"b": {"c": {"d": 1}}}}': True,
+             '{"a": 1} x': False, '{"a": 1} {"b": 2}': False, '{"a": 1}}': False, '{"a": {"b": {"c": 1}}} []': False,
+             '{"a": "x\\\\"} "}': False, '  {"a": [1, {"b": 2}]}  ': True}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r.line: r.ok for r in df.select("line", single_json_object(F.col("line"), F.try_parse_json("line"))
+                                           .alias("ok")).collect()}
+    assert got == cases
