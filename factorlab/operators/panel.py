@@ -107,7 +107,7 @@ def first_instruments(panel: DataFrame, n: int = 100) -> DataFrame:
 def trailing_dates(panel: DataFrame, n: int = 504) -> DataFrame:
     """Bars on the last ``n`` distinct dates of the panel (not ``n`` rows per instrument)."""
     dates = panel.select("datetime").distinct().orderBy(F.col("datetime").desc()).limit(n)
-    return panel.join(F.broadcast(dates), "datetime", "left_semi")
+    return panel.join(F.broadcast(dates), "datetime", "left_semi").select(*panel.columns)
 
 
 def restrict(panel: DataFrame, universe: DataFrame) -> DataFrame:

@@ -73,10 +73,9 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
     keys = list(keys)
     fresh = df
     if path_exists(spark, path):
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        existing = reader.parquet(path).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+        # Read with a declared schema: an earlier empty append leaves no file to infer one from.
+        existing = (spark.read.schema(schema if schema is not None else df.schema).parquet(path)
+                    .select(*[F.col(k).alias(f"__k_{k}") for k in keys]))
         # Keys may hold NULLs (e.g. an unfinished run's end time), so they match null-safely.
         cond = [df[k].eqNullSafe(existing[f"__k_{k}"]) for k in keys]
         fresh = df.join(existing, cond, "left_anti")

@@ -29,7 +29,7 @@ def latest_per_key(spark: SparkSession, path: str, keys, schema: str) -> DataFra
     """Current rows of an update-mode output: the row from the highest batch per key."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema + ", batch_id bigint").parquet(path)
     value_cols = [c for c in df.columns if c not in (*keys, "batch_id")]
     latest = (df.groupBy(*keys)
               .agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))

@@ -40,7 +40,7 @@ def read_events(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/events"
     if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.parquet(path).select(*EVENT_COLS)
+    return spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(path).select(*EVENT_COLS)
 
 
 def step_timeline_stream(lines_stream: DataFrame, out_root: str, checkpoint: str) -> None:

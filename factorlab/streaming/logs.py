@@ -10,6 +10,10 @@ from factorlab.operators import logs as L
 from factorlab.session import path_exists
 from factorlab.streaming.common import latest_per_key, run_to_completion, write_batch
 
+RECORD_SCHEMA = ("run_id string, seq bigint, ts timestamp, step string, stream_name string, is_chunk boolean, "
+                 "payload binary, blk bigint")
+TOTALS_SCHEMA = "run_id string, stream_name string, blk bigint, total bigint"
+RAW_LOG_SCHEMA = "run_id string, blk bigint, console string, stdout_text string, stderr_text string"
 COUNTS_SCHEMA = "run_id string, stdout_line_count bigint, stderr_line_count bigint, stderr_nonempty boolean"
 EVENT_SCHEMA = ("run_id string, seq bigint, ts timestamp, level string, event string, step string, "
                 "message string, text string, line_count bigint, bytes bigint")
@@ -84,14 +88,14 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
                 return
             fresh = valid
             if path_exists(spark, rec_path):
-                known = spark.read.parquet(rec_path).select("run_id", "seq")
+                known = spark.read.schema(RECORD_SCHEMA).parquet(rec_path).select("run_id", "seq")
                 fresh = valid.join(known, ["run_id", "seq"], "left_anti")
             fresh.write.mode("append").partitionBy("run_id", "blk").parquet(rec_path)
             # Affected blocks come from the batch itself, never from ``fresh``: re-evaluated
             # after the append, the anti-join would find its own rows and come back empty.
             start = valid.groupBy("run_id").agg(F.min("blk").alias("from_blk")).persist()
             try:
-                recs = (spark.read.parquet(rec_path).join(start, "run_id")
+                recs = (spark.read.schema(RECORD_SCHEMA).parquet(rec_path).join(start, "run_id")
                         .where(F.col("blk") >= F.col("from_blk")).drop("from_blk")
                         .dropDuplicates(["run_id", "seq"]))
                 decoded = (recs.withColumn("text", decode_utf8("payload"))
@@ -100,7 +104,8 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
                     totals = decoded.groupBy("run_id", "stream_name", "blk").agg(F.sum("increment").alias("total"))
                     overwrite(totals, tot_path)
                     spark.catalog.refreshByPath(tot_path)
-                    all_totals = spark.read.parquet(tot_path).join(start.select("run_id"), "run_id", "left_semi")
+                    all_totals = (spark.read.schema(TOTALS_SCHEMA).parquet(tot_path)
+                                  .join(start.select("run_id"), "run_id", "left_semi"))
                     offsets = all_totals.withColumn("offset", F.coalesce(F.sum("total").over(
                         Window.partitionBy("run_id", "stream_name").orderBy("blk")
                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
@@ -134,7 +139,7 @@ def block_texts(decoded: DataFrame) -> DataFrame:
 
 def read_raw_logs(spark: SparkSession, out_root: str) -> DataFrame:
     """Each run's console, stdout and stderr texts, joined from their block pieces in order."""
-    pieces = spark.read.parquet(f"{out_root}/raw_logs")
+    pieces = spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{out_root}/raw_logs")
 
     def join_blocks(field):
         return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("blk", field))),
@@ -146,4 +151,5 @@ def read_log_events(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/events"
     if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.parquet(path).select(*[f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")])
+    return (spark.read.schema(EVENT_SCHEMA + ", blk bigint").parquet(path)
+            .select(*[f.split(" ")[0] for f in EVENT_SCHEMA.split(", ")]))
