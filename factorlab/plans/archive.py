@@ -32,7 +32,7 @@ def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
     return S.snapshot_freshness(S.manifest_times(read_table(spark, root, "manifests")), force=False)
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------ the same jobs as SQL (DuckDB dialect)
 
 ARTIFACT_INDEX_SQL = f"""WITH {REGISTRY_CTE},
 names(slot, name) AS (VALUES (1, 'run_artifacts.json'), (2, 'console.raw.log'), (3, 'events.jsonl'),

@@ -76,7 +76,7 @@ def bars_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return P.bars_quality_report(read_table(spark, root, "bars"))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------ the same jobs as SQL (DuckDB dialect)
 
 PANEL_HISTORY_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
 

@@ -133,7 +133,7 @@ def return_model_train(spark: SparkSession, root: str) -> DataFrame:
     return train_return_model(clean(spark, root))
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------ the same jobs as SQL (DuckDB dialect)
 
 _SERIES = f"""WITH {CLEAN_BARS_CTE}
 SELECT instrument, datetime, {{expr}} AS value FROM clean

@@ -95,7 +95,7 @@ def event_search(spark: SparkSession, root: str) -> DataFrame:
     return E.event_search(event_scan(spark, root), "timed out")
 
 
-# ----------------------------------------------------------- reference SQL
+# ------------------------------------------ the same jobs as SQL (DuckDB dialect)
 
 RUN_REGISTRY_LATEST_SQL = f"WITH {REGISTRY_CTE} SELECT * FROM registry"
 

@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries (DuckDB dialect over the input tables)."""
+"""SQL building blocks shared by the SQL statements of the jobs (DuckDB dialect over the input tables)."""
 
 # Delivered bars cleaned: NaN as NULL, exact copies once, invalid bars dropped.
 CLEAN_BARS_CTE = """

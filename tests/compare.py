@@ -1,4 +1,4 @@
-"""Compare a Spark result with rows from DuckDB (or from a plain Python reference)."""
+"""Compare a Spark result with rows from DuckDB or from a plain-Python version of the job."""
 
 from __future__ import annotations
 

@@ -1,8 +1,7 @@
-"""The reference workflow's own scenarios, restated as table jobs."""
+"""Basic scenarios of the research workflow, restated as table jobs."""
 
 import datetime as dt
 
-
 from factorlab import schemas
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL run by DuckDB over the same tables."""
+"""Each job equals its SQL statement run by DuckDB over the same tables."""
 
 import pytest
 
@@ -61,7 +61,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_sql(spark, name, scale):
     fn, sql = CASES[name]
     folder = data_dir(scale)
     df = fn(spark, folder)
