@@ -49,13 +49,21 @@ def harvest_job(spark: SparkSession, files: DataFrame, launches: DataFrame, out_
 
     Writes the catalog table and the per-run files partitioned by run, replacing
     only the partitions of runs that have factors; a run without factors gets
-    nothing.  Unreadable or malformed files are skipped.  Returns the catalog.
+    nothing.  Unreadable or malformed files are skipped.  Without an explicit
+    ``generated_at`` each manifest carries the latest modification time of its
+    run's workspace files, so re-running on the same input rewrites identical
+    files.  Returns the catalog.
     """
     rows = C.catalog(files)
+    if generated_at is None:
+        # Stamp each run's manifest with the latest change to its workspace, so the
+        # same input always publishes the same files.
+        generated_at = F.col("__generated_at")
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(f"{out_root}/catalog")
     catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{out_root}/catalog")
-    manifest = C.catalog_manifest(catalog_rows, R.registry_latest(launches), generated_at, generator)
+    manifest = C.catalog_manifest(catalog_rows, R.registry_latest(launches), generated_at, generator,
+                                  stamps=files.groupBy("run_id").agg(F.max("modified_at").alias("__generated_at")))
     (catalog_files(catalog_rows, manifest)
      .repartition("run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -124,9 +124,9 @@ def test_harvest_is_repeatable(spark, scratch):
     from factorlab.sources.tables import read_table
     folder = data_dir("sf0.01")
     files, launches = read_table(spark, folder, "workspace_files"), read_table(spark, folder, "run_launches")
-    first = spark_rows(harvest_job(spark, files, launches, scratch, generated_at="2026-01-01 00:00:00"))
+    first = spark_rows(harvest_job(spark, files, launches, scratch))
     texts1 = sorted(spark_rows(spark.read.text(f"{scratch}/files", wholetext=True)))
-    second = spark_rows(harvest_job(spark, files, launches, scratch, generated_at="2026-01-01 00:00:00"))
+    second = spark_rows(harvest_job(spark, files, launches, scratch))
     texts2 = sorted(spark_rows(spark.read.text(f"{scratch}/files", wholetext=True)))
     assert rows_equal(first, second)[0]
     assert texts1 == texts2
