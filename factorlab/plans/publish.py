@@ -99,38 +99,56 @@ def latest_job(spark: SparkSession, summary: DataFrame, catalog_rows: DataFrame,
     'latest_with_factors' run are written into a new version folder; the
     legacy factor list is always written, the candidate list and manifest only
     when the run published them.  Without a run with factors the previous
-    catalog stays in force.  Returns the latest catalog rows in position order.
+    catalog stays in force.  When neither changed (same content fingerprint)
+    nothing is written, so a repeated job changes no output.  Returns the
+    latest catalog rows in position order.
     """
     chosen = {r["pick"]: r["run_id"] for r in picks.select("pick", "run_id").collect()}
     pointer_path = f"{latest_root}/_CURRENT"
     previous = json.loads(read_text_file(spark, pointer_path) or "{}")
     pointer = dict(previous)
     if "latest" in chosen:
-        v = new_version()
-        summary.where(F.col("run_id") == chosen["latest"]).coalesce(1) \
-            .write.mode("errorifexists").json(f"{latest_root}/summary/{v}")
-        pointer["summary"] = v
+        mine = summary.where(F.col("run_id") == chosen["latest"])
+        fp = fingerprint(mine)
+        if previous.get("summary_fingerprint") != fp:
+            v = new_version()
+            mine.coalesce(1).write.mode("errorifexists").json(f"{latest_root}/summary/{v}")
+            pointer.update(summary=v, summary_fingerprint=fp)
     if "latest_with_factors" in chosen:
         run_id = chosen["latest_with_factors"]
-        v = new_version()
         mine = catalog_rows.where(F.col("run_id") == run_id)
-        mine.coalesce(1).write.mode("errorifexists").parquet(f"{latest_root}/catalog/{v}")
-        legacy = mine.agg(F.array_sort(F.collect_list(F.struct("position", "name", "expression", "ic_mean",
-                                                               "ic_ir", "description", "enabled"))).alias("r"))
-        legacy.select(render_factor_list(F.col("r")).alias("t")).coalesce(1).write.mode("errorifexists") \
-            .text(f"{latest_root}/catalog_files/{v}/file={LEGACY_FILE}")
-        if files_root is not None:
-            for name in (CANDIDATE_FILE, MANIFEST_FILE):
-                copy_run_file(spark, files_root, run_id, name, f"{latest_root}/catalog_files/{v}/file={name}")
-        pointer["catalog"] = v
-        pointer["catalog_run_id"] = run_id
+        fp = fingerprint(mine)
+        if previous.get("catalog_fingerprint") != fp:
+            v = new_version()
+            mine.coalesce(1).write.mode("errorifexists").parquet(f"{latest_root}/catalog/{v}")
+            legacy = mine.agg(F.array_sort(F.collect_list(F.struct("position", "name", "expression", "ic_mean",
+                                                                   "ic_ir", "description", "enabled"))).alias("r"))
+            legacy.select(render_factor_list(F.col("r")).alias("t")).coalesce(1).write.mode("errorifexists") \
+                .text(f"{latest_root}/catalog_files/{v}/file={LEGACY_FILE}")
+            if files_root is not None:
+                for name in (CANDIDATE_FILE, MANIFEST_FILE):
+                    copy_run_file(spark, files_root, run_id, name, f"{latest_root}/catalog_files/{v}/file={name}")
+            pointer.update(catalog=v, catalog_run_id=run_id, catalog_fingerprint=fp)
+    if pointer == previous:
+        return _latest_catalog(spark, latest_root, pointer)
     write_text_file(spark, pointer_path, json.dumps(pointer, sort_keys=True) + "\n")
+    return _latest_catalog(spark, latest_root, pointer)
+
+
+def _latest_catalog(spark: SparkSession, latest_root: str, pointer: dict) -> DataFrame:
     if "catalog" not in pointer:
         return spark.createDataFrame([], schemas.CATALOG)
     return (spark.read.schema(schemas.CATALOG).parquet(f"{latest_root}/catalog/{pointer['catalog']}")
             .orderBy("position"))
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Order-independent content fingerprint of a small result: row count and xor of row hashes."""
+    row = df.agg(F.count("*").alias("n"),
+                 F.bit_xor(F.xxhash64(F.to_json(F.struct(*df.columns)))).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def upload_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Archive every run, tally transfers, check gaps and refresh the latest pointers.
 

@@ -58,10 +58,15 @@ def test_latest_publish_keeps_previous_catalog_without_factors(spark, scratch):
 
 def test_upload_job_is_repeatable(spark, scratch):
     folder = data_dir("sf0.01")
+    import os
     first = sorted(spark_rows(publish.upload_job(spark, folder, scratch)))
     tally = sorted(spark_rows(spark.read.parquet(f"{scratch}/transfer_tally")))
+    pointer = read_text_file(spark, f"{scratch}/latest/_CURRENT")
+    versions = sorted(os.listdir(f"{scratch}/latest/catalog"))
     second = sorted(spark_rows(publish.upload_job(spark, folder, scratch)))
     assert first == second
+    assert read_text_file(spark, f"{scratch}/latest/_CURRENT") == pointer
+    assert sorted(os.listdir(f"{scratch}/latest/catalog")) == versions
     assert tally == sorted(spark_rows(spark.read.parquet(f"{scratch}/transfer_tally")))
 
 
