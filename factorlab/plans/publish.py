@@ -13,7 +13,7 @@ from factorlab.operators import catalog as C
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
 from factorlab.session import path_exists, read_text_file, work_dir, write_text_file
-from factorlab.sources.sinks import append_new, new_version, render_factor_list
+from factorlab.sources.sinks import append_new, fingerprint, new_version, render_factor_list
 from factorlab.sources.tables import read_table
 
 LEGACY_FILE = "discovered_factors.yaml"
@@ -142,11 +142,7 @@ def _latest_catalog(spark: SparkSession, latest_root: str, pointer: dict) -> Dat
             .orderBy("position"))
 
 
-def fingerprint(df: DataFrame) -> str:
-    """Order-independent content fingerprint of a small result: row count and xor of row hashes."""
-    row = df.agg(F.count("*").alias("n"),
-                 F.bit_xor(F.xxhash64(F.to_json(F.struct(*df.columns)))).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
+
 
 
 def upload_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:

@@ -24,15 +24,37 @@ def new_version() -> str:
     return f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
+def _pointer(spark: SparkSession, path: str) -> list[str]:
     text = read_text_file(spark, f"{path.rstrip('/')}/{POINTER}")
-    return text.strip() if text else None
+    return text.split("\n") if text else []
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    lines = _pointer(spark, path)
+    return lines[0].strip() if lines and lines[0].strip() else None
+
+
+def fingerprint(df: DataFrame) -> str:
+    """Order-independent content fingerprint: row count and xor of row hashes (one aggregate pass)."""
+    row = df.agg(F.count("*").alias("n"),
+                 F.bit_xor(F.xxhash64(F.to_json(F.struct(*df.columns)))).alias("h")).first()
+    return f"{row['n']}:{row['h']}"
 
 
 def publish(df: DataFrame, path: str, partition_by=(), sort_by=(), fmt: str = "parquet",
-            range_partitions: int | None = None) -> str:
-    """Write ``df`` as a new version of the dataset at ``path`` and point readers at it."""
+            range_partitions: int | None = None, skip_unchanged: bool = True) -> str:
+    """Write ``df`` as a new version of the dataset at ``path`` and point readers at it.
+
+    With ``skip_unchanged`` the content fingerprint is compared with the one
+    stored beside the pointer first; an unchanged dataset is not rewritten, so
+    repeating a job on the same input changes no files.
+    """
     spark = df.sparkSession
+    base = path.rstrip("/")
+    fp = fingerprint(df) if skip_unchanged else ""
+    old = _pointer(spark, base)
+    if skip_unchanged and len(old) > 1 and old[1].strip() == fp:
+        return old[0].strip()
     version = new_version()
     out = df
     if sort_by:
@@ -42,8 +64,8 @@ def publish(df: DataFrame, path: str, partition_by=(), sort_by=(), fmt: str = "p
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.format(fmt).save(f"{path.rstrip('/')}/{version}")
-    write_text_file(spark, f"{path.rstrip('/')}/{POINTER}", version + "\n")
+    writer.format(fmt).save(f"{base}/{version}")
+    write_text_file(spark, f"{base}/{POINTER}", f"{version}\n{fp}\n")
     return version
 
 

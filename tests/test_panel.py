@@ -117,8 +117,10 @@ def test_prepare_publishes_whole_datasets_and_backfills(spark, scratch):
                     spark.read.parquet(f"{scratch}/cache/{name}/{version}").where(F.input_file_name() == part.f)
                     .select("datetime", "instrument").collect()]
             assert rows == sorted(rows, key=lambda k: (k[0], k[1].encode()))
+    versions = {n: current_version(spark, f"{scratch}/cache/{n}") for n in ("full", "sample")}
     again = sorted(prepare.prepare_job(spark, bars_path, f"{scratch}/cache").collect())
     assert first == again
+    assert versions == {n: current_version(spark, f"{scratch}/cache/{n}") for n in ("full", "sample")}
     assert prepare.backfill_job(spark, f"{scratch}/cache", f"{scratch}/pub")
     assert sorted(prepare.read_prepared(spark, f"{scratch}/pub").collect()) == first
     assert not prepare.backfill_job(spark, f"{scratch}/missing", f"{scratch}/pub2")
