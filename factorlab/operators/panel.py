@@ -126,9 +126,14 @@ def panel_sample(panel: DataFrame, cutoff=HISTORY_START, start=PERIOD_START, end
     """
     history = panel_history(panel, cutoff)
     period = panel_period(panel, start, end)
-    source = history if not history.isEmpty() else period
+    # Both emptiness tests in one aggregate pass over the panel.
+    flags = panel.agg(
+        F.max(F.when(F.col("datetime") >= _date(cutoff), 1)).alias("has_history"),
+        F.max(F.when(F.col("datetime").between(_date(start), _date(end)), 1)).alias("has_period")).first()
+    source = history if flags["has_history"] else period
+    # At most n_instruments rows: a proven bound for the broadcast.
     universe = F.broadcast(first_instruments(source, n_instruments).select("instrument"))
-    if not period.isEmpty():
+    if flags["has_period"]:
         out = period.join(universe, "instrument", "left_semi").withColumn("branch", F.lit("period"))
     else:
         chosen = history.join(universe, "instrument", "left_semi")
