@@ -8,12 +8,20 @@ split into lines record by record, with each line reassembled from its pieces.
 
 from __future__ import annotations
 
+import math
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.text import decode_utf8, line_increment, newline_count
 from factorlab.session import checkpoint_root
 
+# Ship this module's worker code by value, so Python workers need only pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STREAMS = ("stdout", "stderr")
 SEQ_BLOCK = 1 << 16
 PREVIEW_CHARS = 200
@@ -158,16 +166,50 @@ def error_signatures(lines: DataFrame) -> DataFrame:
             .agg(F.count("*").cast("bigint").alias("lines"), F.count_distinct("run_id").cast("bigint").alias("runs")))
 
 
-def frequent_lines(lines: DataFrame, phi: float = 0.001, epsilon: float = 0.0005) -> DataFrame:
-    """Lines whose frequency is at least ``phi`` of all lines, with their counts.
+def _summary_batches(k: int):
+    """Per-partition Misra-Gries summary of the ``line`` column with ``k`` counters.
 
-    Counting is a grouped aggregate that combines partially in every map task,
-    so repeated lines shrink before the shuffle; counts are exact, which meets
-    any ``epsilon`` tolerance.
+    Each Arrow batch is counted with pandas and added to the running summary;
+    whenever more than ``k`` lines are held, every counter drops by the
+    (k+1)-th largest count and non-positive counters go.  Each kept estimate
+    undercounts by at most n/(k+1) for a partition of n lines.  A final row
+    with a NULL line carries n.
+    """
+    def summarise(batches):
+        counts = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            counts = counts.add(pdf["line"].value_counts(sort=False), fill_value=0)
+            if len(counts) > k:
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
+        out = pd.DataFrame({"line": counts.index.astype(object), "c": counts.to_numpy(dtype="int64"), "n": 0})
+        yield pd.concat([out, pd.DataFrame({"line": [None], "c": [0], "n": [total]})], ignore_index=True)
+    return summarise
+
+
+def frequent_lines(lines: DataFrame, phi: float = 0.001, epsilon: float = 0.0005) -> DataFrame:
+    """Lines whose frequency is at least ``phi`` of all lines, with their exact counts.
+
+    Deterministic heavy hitters in two passes.  Pass one builds a Misra-Gries
+    summary of k = ceil(1/epsilon) counters per partition; summed over
+    partitions each estimate undercounts by less than epsilon * N, so every line
+    with at least phi * N occurrences has a summed estimate of at least
+    (phi - epsilon) * N.  At most 1/(phi - epsilon) lines can reach that (the
+    estimates sum to at most N), so the candidates have a proven size bound and
+    are broadcast; pass two counts them exactly and reports those at or above
+    phi * N.  No pass shuffles more than k rows per partition, however many
+    distinct lines exist.
     """
+    if not 0 < epsilon < phi:
+        raise ValueError("need 0 < epsilon < phi")
+    k = math.ceil(1 / epsilon)
+    summary = lines.select("line").mapInPandas(_summary_batches(k), "line string, c bigint, n bigint")
     checkpoint_root(lines.sparkSession)
-    # Materialise the per-line counts once in the shared checkpoint folder; the
-    # total and the report both read them, so the lines are computed only once.
-    counts = lines.groupBy("line").agg(F.count("*").alias("est_count")).checkpoint()
-    total = counts.agg(F.sum("est_count")).first()[0] or 0
-    return counts.where(F.col("est_count") >= F.lit(phi * total)).select("line", F.col("est_count").cast("bigint"))
+    summary = summary.checkpoint()
+    total = summary.agg(F.sum("n")).first()[0] or 0
+    candidates = (summary.where(F.col("line").isNotNull()).groupBy("line").agg(F.sum("c").alias("c"))
+                  .where(F.col("c") >= F.lit((phi - epsilon) * total)).select("line"))
+    exact = lines.join(F.broadcast(candidates), "line", "left_semi").groupBy("line").agg(F.count("*").alias("est_count"))
+    return exact.where(F.col("est_count") >= F.lit(phi * total)).select("line", F.col("est_count").cast("bigint"))
