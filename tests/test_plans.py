@@ -35,8 +35,16 @@ def test_no_single_partition_step_over_records_or_bars(spark):
         assert "SinglePartition" not in plan(df)
 
 
+def final_plan(df):
+    """The adaptive plan as run: shared exchanges show up as ReusedExchange."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def test_python_only_in_the_json_walk(spark):
-    p = plan(catalog.catalog_dedup(spark, data_dir("sf0.01")))
-    assert len(re.findall(PYTHON_NODES, p)) == 1 and "MapInPandas" in p
-    assert len(re.findall(PYTHON_NODES, plan(runs.run_summary(spark, data_dir("sf0.01"))))) == 1
+    # The catalog reads the walk's output twice (per-file offsets and per-row
+    # ranks); the walk must run once, its exchange reused.
+    p = final_plan(catalog.catalog_dedup(spark, data_dir("sf0.01")))
+    assert len(re.findall(PYTHON_NODES, p)) == 1 and "MapInPandas" in p and "ReusedExchange" in p
+    assert len(re.findall(PYTHON_NODES, final_plan(runs.run_summary(spark, data_dir("sf0.01"))))) == 1
     assert not re.search(PYTHON_NODES, plan(research.factor_sharpe(spark, data_dir("sf0.01"))))
