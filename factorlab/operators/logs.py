@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions.text import decode_utf8, line_increment, newline_count
+from factorlab.operators.sizing import broadcast_bounded
 from factorlab.session import checkpoint_root
 
 # Ship this module's worker code by value, so Python workers need only pandas.
@@ -211,5 +212,6 @@ def frequent_lines(lines: DataFrame, phi: float = 0.001, epsilon: float = 0.0005
     total = summary.agg(F.sum("n")).first()[0] or 0
     candidates = (summary.where(F.col("line").isNotNull()).groupBy("line").agg(F.sum("c").alias("c"))
                   .where(F.col("c") >= F.lit((phi - epsilon) * total)).select("line"))
-    exact = lines.join(F.broadcast(candidates), "line", "left_semi").groupBy("line").agg(F.count("*").alias("est_count"))
+    bound = math.floor(1 / (phi - epsilon))
+    exact = lines.join(broadcast_bounded(candidates, bound), "line", "left_semi").groupBy("line").agg(F.count("*").alias("est_count"))
     return exact.where(F.col("est_count") >= F.lit(phi * total)).select("line", F.col("est_count").cast("bigint"))

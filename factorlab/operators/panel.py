@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorlab.operators.sizing import broadcast_bounded
+
 PRICE_COLS = ("open", "close", "high", "low")
 NUMERIC_COLS = ("open", "close", "high", "low", "volume", "adj_factor")
 BAR_COLS = ("instrument", "datetime") + NUMERIC_COLS
@@ -107,7 +109,7 @@ def first_instruments(panel: DataFrame, n: int = 100) -> DataFrame:
 def trailing_dates(panel: DataFrame, n: int = 504) -> DataFrame:
     """Bars on the last ``n`` distinct dates of the panel (not ``n`` rows per instrument)."""
     dates = panel.select("datetime").distinct().orderBy(F.col("datetime").desc()).limit(n)
-    return panel.join(F.broadcast(dates), "datetime", "left_semi").select(*panel.columns)
+    return panel.join(broadcast_bounded(dates, n), "datetime", "left_semi").select(*panel.columns)
 
 
 def restrict(panel: DataFrame, universe: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def panel_sample(panel: DataFrame, cutoff=HISTORY_START, start=PERIOD_START, end
         F.max(F.when(F.col("datetime").between(_date(start), _date(end)), 1)).alias("has_period")).first()
     source = history if flags["has_history"] else period
     # At most n_instruments rows: a proven bound for the broadcast.
-    universe = F.broadcast(first_instruments(source, n_instruments).select("instrument"))
+    universe = broadcast_bounded(first_instruments(source, n_instruments).select("instrument"), n_instruments)
     if flags["has_period"]:
         out = period.join(universe, "instrument", "left_semi").withColumn("branch", F.lit("period"))
     else:
@@ -237,10 +239,10 @@ def universe_size(memberships: DataFrame, calendar: DataFrame) -> DataFrame:
     """Distinct member instruments of each market on each trading day.
 
     Each span is expanded to its days (clipped to the calendar range) and matched
-    to the trading calendar, which has a fixed size and is broadcast.
+    to the trading calendar, whose counted size bounds its broadcast.
     """
     cal = calendar.select("trade_date").distinct()
-    lo, hi, _ = calendar_bounds(cal)
+    lo, hi, n_days = calendar_bounds(cal)
     if lo is None:
         return memberships.sparkSession.createDataFrame([], "market string, trade_date date, members bigint")
     spans = (merged_spans(memberships)
@@ -249,7 +251,7 @@ def universe_size(memberships: DataFrame, calendar: DataFrame) -> DataFrame:
                      F.least(F.coalesce("end_date", _date(hi)), _date(hi)).alias("e"))
              .where(F.col("s") <= F.col("e")))
     days = spans.select("market", "instrument", F.explode(F.sequence("s", "e")).alias("trade_date"))
-    members = days.join(F.broadcast(cal), "trade_date", "left_semi")
+    members = days.join(broadcast_bounded(cal, n_days), "trade_date", "left_semi")
     # Merged spans never overlap, so each member-day appears once: a plain count suffices.
     return members.groupBy("market", "trade_date").agg(F.count("*").alias("members"))
 
@@ -279,11 +281,13 @@ def bar_gaps(raw_bars: DataFrame, calendar: DataFrame) -> DataFrame:
     # Copies collapse map-side in the distinct aggregate before any shuffle.
     bars = raw_bars.select("instrument", "datetime").distinct()
     ends = bars.groupBy("instrument").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last"))
-    trading = bars.join(F.broadcast(cal.withColumnRenamed("trade_date", "datetime")), "datetime", "left_semi")
+    trading = bars.join(broadcast_bounded(cal.withColumnRenamed("trade_date", "datetime"), n_total),
+                        "datetime", "left_semi")
     points = (trading.unionByName(ends.select("instrument", F.col("first").alias("datetime")))
               .unionByName(ends.select("instrument", F.col("last").alias("datetime")))
               .distinct())
-    located = (points.join(F.broadcast(all_days), points["datetime"] == all_days["day"], "left")
+    span_days = (hi - lo).days + 1
+    located = (points.join(broadcast_bounded(all_days, span_days), points["datetime"] == all_days["day"], "left")
                .select("instrument", "datetime",
                        F.when(F.col("datetime") < _date(lo), F.lit(0))
                         .when(F.col("datetime") > _date(hi), F.lit(n_total))
@@ -297,8 +301,10 @@ def bar_gaps(raw_bars: DataFrame, calendar: DataFrame) -> DataFrame:
             .select("instrument", (F.col("pos") + 1).alias("first_idx"),
                     (F.col("next_pos") - F.when(F.col("next_trading"), 1).otherwise(0)).alias("last_idx"))
             .where(F.col("last_idx") >= F.col("first_idx")))
-    start_lookup = F.broadcast(idx.select(F.col("idx").alias("first_idx"), F.col("trade_date").alias("gap_start")))
-    end_lookup = F.broadcast(idx.select(F.col("idx").alias("last_idx"), F.col("trade_date").alias("gap_end")))
+    start_lookup = broadcast_bounded(idx.select(F.col("idx").alias("first_idx"), F.col("trade_date").alias("gap_start")),
+                                     n_total)
+    end_lookup = broadcast_bounded(idx.select(F.col("idx").alias("last_idx"), F.col("trade_date").alias("gap_end")),
+                                   n_total)
     return (gaps.join(start_lookup, "first_idx").join(end_lookup, "last_idx")
             .select("instrument", "gap_start", "gap_end",
                     (F.col("last_idx") - F.col("first_idx") + 1).cast("int").alias("missing_days")))

@@ -48,3 +48,19 @@ def test_python_only_in_the_json_walk(spark):
     assert len(re.findall(PYTHON_NODES, p)) == 1 and "MapInPandas" in p and "ReusedExchange" in p
     assert len(re.findall(PYTHON_NODES, final_plan(runs.run_summary(spark, data_dir("sf0.01"))))) == 1
     assert not re.search(PYTHON_NODES, plan(research.factor_sharpe(spark, data_dir("sf0.01"))))
+
+
+def test_broadcast_hint_only_within_the_bound(spark):
+    from factorlab.operators.sizing import broadcast_bounded
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(10).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(broadcast_bounded(small, 10, limit=100), "k", "left_semi")
+        unhinted = big.join(broadcast_bounded(small, 10_000, limit=100), "k", "left_semi")
+        assert "BroadcastHashJoin" in plan(hinted)
+        assert "BroadcastHashJoin" not in plan(unhinted)
+        assert hinted.count() == unhinted.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
