@@ -133,21 +133,23 @@ def stream_lines(valid: DataFrame, stream: str = "stderr", block: int = SEQ_BLOC
     each newline; a final empty piece after a trailing newline is not a line.
     Each record is split on its own; a piece's line number is the number of
     newlines before the record (a two-level running sum) plus its index, and a
-    line spanning records is reassembled by grouping its pieces.
+    line spanning records is reassembled by grouping its pieces.  A piece is
+    terminated when a newline follows it inside its record; every line but the
+    text after the last newline has a terminated piece, so the one line that
+    may be dropped is recognised without a per-run total.
     """
     recs = (valid.where(F.col("stream_name") == stream)
             .select("run_id", "seq", "text", newline_count("text").alias("nl")))
     before = running_sum(recs, ["run_id"], "seq", "nl", "nl_before", inclusive=False, block=block)
-    pieces = before.select("run_id", "seq", "nl_before",
+    pieces = before.select("run_id", "seq", "nl_before", "nl",
                            F.posexplode(F.split("text", "\n", -1)).alias("i", "piece"))
-    pieces = pieces.select("run_id", "seq", (F.col("nl_before") + F.col("i") + 1).alias("line_number"), "piece")
+    pieces = pieces.select("run_id", "seq", (F.col("nl_before") + F.col("i") + 1).alias("line_number"), "piece",
+                           (F.col("i") < F.col("nl")).alias("terminated"))
     lines = (pieces.groupBy("run_id", "line_number")
              .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("seq", "piece"))),
-                                           lambda p: p["piece"]), "").alias("line")))
-    totals = recs.groupBy("run_id").agg(F.sum("nl").alias("newlines"))
-    return (lines.join(totals, "run_id")
-            .where((F.col("line_number") <= F.col("newlines"))
-                   | ((F.col("line_number") == F.col("newlines") + 1) & (F.col("line") != "")))
+                                           lambda p: p["piece"]), "").alias("line"),
+                  F.max("terminated").alias("terminated")))
+    return (lines.where(F.col("terminated") | (F.col("line") != ""))
             .select("run_id", F.col("line_number").cast("bigint"), "line"))
 
 
