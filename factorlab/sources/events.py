@@ -25,31 +25,69 @@ def _text(v: Column, name: str) -> Column:
     return F.when(_type_of(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
 
 
-# A JSON string literal, escapes included (unrolled so matching depth grows only with escapes).
-JSON_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# Escape sequences inside JSON string literals: a backslash and the character after it.
+JSON_ESCAPE = r"(?s)\\."
 
 
-def _structure(text: Column) -> Column:
-    """Structural characters of JSON text once string literals are emptied."""
-    return F.regexp_replace(F.regexp_replace(text, JSON_STRING, '""'), r'[^{}\[\]:,]', "")
+def _empty_strings(text: Column) -> Column:
+    """JSON text with every string literal emptied to ``""``.
+
+    Escape pairs are removed first (only from text holding a backslash), so a
+    literal is then just quote, non-quotes, quote.  Both patterns are
+    single-character repeats, which the regex engine matches iteratively, so a
+    long or escape-heavy string cannot exhaust a task's stack.
+    """
+    unescaped = F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, JSON_ESCAPE, "")).otherwise(text)
+    return F.regexp_replace(unescaped, r'"[^"]*"', '""')
+
+
+def _structure_length(text: Column) -> Column:
+    """Number of structural characters of JSON text.
+
+    ``text`` appears once, so when only a fallback branch needs it no common
+    subexpression forces it to be computed for every row.
+    """
+    emptied = F.regexp_replace(F.regexp_replace(text, JSON_ESCAPE, ""), r'"[^"]*"', '""')
+    return F.length(F.regexp_replace(emptied, NOT_STRUCTURE, ""))
+
+
+# Characters that are JSON structure outside string literals.
+NOT_STRUCTURE = r"[^{}\[\]:,]"
+# Whitespace JSON allows around a value (and a few more the parser skips).
+JSON_SPACE = " \t\n\r\f\u000B"
+
+
+def _shallow_object(emptied: Column) -> Column:
+    """True when the brackets of ``emptied`` read ``{`` then adjacent ``{}`` / ``[]`` pairs then ``}``.
+
+    That is one object whose members nest at most one level; removing each
+    adjacent pair once must leave nothing inside the outer braces.
+    """
+    brackets = F.regexp_replace(emptied, r"[^{}\[\]]", "")
+    inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
+    return F.regexp_replace(inner, r"\{\}|\[\]", "") == ""
 
 
-# One object whose members nest at most one level (string literals already emptied).
-FLAT_OBJECT = r"^\s*+\{[^{}\[\]]*+(?:(?:\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\])[^{}\[\]]*+)*+\}\s*+$"
+def _object_check(emptied: Column, parsed: Column) -> Column:
+    trimmed = F.btrim(emptied, F.lit(JSON_SPACE))
+    shape = trimmed.startswith("{") & trimmed.endswith("}") & (F.length(trimmed) >= 2)
+    same_structure = (F.length(F.regexp_replace(emptied, NOT_STRUCTURE, ""))
+                      == _structure_length(F.to_json(parsed)))
+    # A conditional branch, so the re-serialisation runs only for lines that are not shallow.
+    return parsed.isNotNull() & shape & F.when(_shallow_object(emptied), F.lit(True)).otherwise(same_structure)
 
 
 def single_json_object(line: Column, parsed: Column) -> Column:
     """True when ``line`` is exactly one JSON object (the parser itself ignores trailing text).
 
-    With string literals emptied, a line of one object with shallow members is
-    recognised by pattern alone.  Other lines must open with '{' and close with
-    '}' and carry as many structural characters as the value parsed from them
-    (the parser re-serialises with sorted keys, so only the count is comparable).
+    With string literals emptied, the line must open with '{' and close with
+    '}'.  A line whose brackets show one object with shallow members is then
+    recognised from its brackets alone.  Other lines must carry as many
+    structural characters as the value parsed from them (the parser
+    re-serialises with sorted keys, so only the count is comparable); trailing
+    text ending in '}' always adds some.
     """
-    emptied = F.regexp_replace(line, JSON_STRING, '""')
-    shape = emptied.rlike(r"(?s)^\s*\{.*\}\s*$")
-    same_structure = F.length(_structure(line)) == F.length(_structure(F.to_json(parsed)))
-    return parsed.isNotNull() & F.when(emptied.rlike(FLAT_OBJECT), F.lit(True)).otherwise(shape & same_structure)
+    return _object_check(_empty_strings(line), parsed)
 
 
 def parse_event_ts(text: Column) -> Column:
@@ -67,8 +105,9 @@ def parse_event_lines(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["path", "line_no"])
     nonblank = distinct.where(F.regexp_replace("line", r"(?U)\s", "") != "")
     v = F.col("__v")
-    parsed = nonblank.withColumn("__v", F.try_parse_json("line"))
-    is_object = single_json_object(F.col("line"), v)
+    # The emptied text is a column of its own, so it is computed once per line.
+    parsed = nonblank.withColumn("__v", F.try_parse_json("line")).withColumn("__e", _empty_strings(F.col("line")))
+    is_object = _object_check(F.col("__e"), v)
     ts_text = _text(v, "ts")
     ts = parse_event_ts(ts_text)
     level, event, run_id = _text(v, "level"), _text(v, "event"), _text(v, "run_id")

@@ -83,3 +83,16 @@ def test_single_object_check(spark):
     got = {r.line: r.ok for r in df.select("line", single_json_object(F.col("line"), F.try_parse_json("line"))
                                            .alias("ok")).collect()}
     assert got == cases
+
+
+def test_single_object_check_on_long_escaped_and_wide_lines(spark):
+    from factorlab.sources.events import single_json_object
+    # Made-up lines: a message of 200k escape sequences, and an object with 50k array members.
+    escaped = '{"message": "' + '\\n\\"' * 100_000 + '"}'
+    wide = '{' + ','.join(f'"k{i}": [{i}]' for i in range(50_000)) + '}'
+    cases = {escaped: True, escaped + ' x': False, wide: True, wide + ' {}': False,
+             '{"a": "\\\\"}': True, '{"a": "\\\\\\"}"}': True, '{"a": "\\\\"} "}': False}
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r.line: r.ok for r in df.select("line", single_json_object(F.col("line"), F.try_parse_json("line"))
+                                           .alias("ok")).collect()}
+    assert got == cases
