@@ -33,12 +33,20 @@ def line_increment(is_chunk, text) -> Column:
             .otherwise(F.lit(0))).cast("bigint")
 
 
+# The characters Python's str.strip() removes: the Unicode white space
+# U+0009-U+000D, U+001C-U+001F, U+0020, U+0085, U+00A0, U+1680, U+2000-U+200A,
+# U+2028, U+2029, U+202F, U+205F and U+3000.
+UNICODE_SPACE = ("\t\n\u000b\u000c\r\u001c\u001d\u001e\u001f \u0085\u00a0\u1680"
+                 "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                 "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_unicode(text) -> Column:
-    """Trim leading and trailing Unicode white space (newlines included)."""
+    """Trim leading and trailing Unicode white space (newlines included), in one linear pass."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+    return F.btrim(c, F.lit(UNICODE_SPACE))
 
 
 def strip_trailing_newlines(text) -> Column:
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(c, r"\n+\z", "")
+    return F.rtrim(c, F.lit("\n"))

@@ -135,3 +135,15 @@ def test_harvest_is_repeatable(spark, scratch):
     assert sorted(spark_rows(legacy.select("run_id", "value"))) == sorted(spark_rows(cand.select("run_id", "value")))
     runs_with_files = {r[0] for r in spark_rows(legacy.select("run_id"))}
     assert runs_with_files == {r[0] for r in first}
+
+
+def test_text_trims_match_python(spark):
+    from factorlab.functions.text import strip_trailing_newlines, strip_unicode
+    from factorlab.functions.times import trim_space
+    # Made-up texts with Unicode spaces, separators and long blank runs inside.
+    vals = ["　\x1c  héllo wörld  \n\x85", "a\n\n", "\n\nx\n", "", "   ", "ab c ", "x" + " " * 50_000 + "y\n"]
+    df = spark.createDataFrame([(v,) for v in vals], "t string")
+    rows = df.select("t", strip_unicode("t").alias("u"), strip_trailing_newlines("t").alias("n"),
+                     trim_space("t").alias("s")).collect()
+    for r in rows:
+        assert (r.u, r.n, r.s) == (r.t.strip(), r.t.rstrip("\n"), r.t.strip(" \t\r\n\f\v"))
