@@ -25,20 +25,25 @@ def _text(v: Column, name: str) -> Column:
     return F.when(_type_of(v, name) == "STRING", F.variant_get(v, f"$.{name}", "string"))
 
 
-# Escape sequences inside JSON string literals: a backslash and the character after it.
-JSON_ESCAPE = r"(?s)\\."
+def _without_quote_escapes(text: Column) -> Column:
+    """JSON text without the escapes that can hide a string's closing quote.
+
+    Only an escaped backslash or an escaped quote can change where a string
+    literal ends.  Removing every backslash pair first (literal replacement runs
+    left to right, pairing a run of backslashes as JSON does), and then every
+    backslash-quote, leaves each literal as quote, non-quotes, quote.
+    """
+    return F.replace(F.replace(text, F.lit("\\\\"), F.lit("")), F.lit('\\"'), F.lit(""))
 
 
 def _empty_strings(text: Column) -> Column:
     """JSON text with every string literal emptied to ``""``.
 
-    Escape pairs are removed first (only from text holding a backslash), so a
-    literal is then just quote, non-quotes, quote.  Both patterns are
-    single-character repeats, which the regex engine matches iteratively, so a
-    long or escape-heavy string cannot exhaust a task's stack.
+    The literal pattern repeats a single character class, which the regex
+    engine matches iteratively, so a long or escape-heavy string cannot
+    exhaust a task's stack.
     """
-    unescaped = F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, JSON_ESCAPE, "")).otherwise(text)
-    return F.regexp_replace(unescaped, r'"[^"]*"', '""')
+    return F.regexp_replace(_without_quote_escapes(text), r'"[^"]*"', '""')
 
 
 def _structure_length(text: Column) -> Column:
@@ -47,12 +52,12 @@ def _structure_length(text: Column) -> Column:
     ``text`` appears once, so when only a fallback branch needs it no common
     subexpression forces it to be computed for every row.
     """
-    emptied = F.regexp_replace(F.regexp_replace(text, JSON_ESCAPE, ""), r'"[^"]*"', '""')
+    emptied = _empty_strings(text)
     return F.length(F.regexp_replace(emptied, NOT_STRUCTURE, ""))
 
 
 # Characters that are JSON structure outside string literals.
-NOT_STRUCTURE = r"[^{}\[\]:,]"
+NOT_STRUCTURE = r"[^{}\[\]:,]+"
 # Whitespace JSON allows around a value (and a few more the parser skips).
 JSON_SPACE = " \t\n\r\f\u000B"
 
@@ -63,7 +68,7 @@ def _shallow_object(emptied: Column) -> Column:
     That is one object whose members nest at most one level; removing each
     adjacent pair once must leave nothing inside the outer braces.
     """
-    brackets = F.regexp_replace(emptied, r"[^{}\[\]]", "")
+    brackets = F.regexp_replace(emptied, r"[^{}\[\]]+", "")
     inner = F.substring(brackets, F.lit(2), F.length(brackets) - 2)
     return F.regexp_replace(inner, r"\{\}|\[\]", "") == ""
 

@@ -91,7 +91,9 @@ def test_single_object_check_on_long_escaped_and_wide_lines(spark):
     escaped = '{"message": "' + '\\n\\"' * 100_000 + '"}'
     wide = '{' + ','.join(f'"k{i}": [{i}]' for i in range(50_000)) + '}'
     cases = {escaped: True, escaped + ' x': False, wide: True, wide + ' {}': False,
-             '{"a": "\\\\"}': True, '{"a": "\\\\\\"}"}': True, '{"a": "\\\\"} "}': False}
+             '{"a": "\\\\"}': True, '{"a": "\\\\\\"}"}': True, '{"a": "\\\\"} "}': False,
+             '{"a": "\\\\\\"} {"}': True, '{"a": "\\\\"} {"}': False, '{"a": "\\\\\\\\"}': True,
+             '{"a": "\\u005c"}': True, '{"a": "\\u005c"} {}': False}
     df = spark.createDataFrame([(k,) for k in cases], "line string")
     got = {r.line: r.ok for r in df.select("line", single_json_object(F.col("line"), F.try_parse_json("line"))
                                            .alias("ok")).collect()}
