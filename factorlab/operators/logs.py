@@ -154,10 +154,18 @@ def stream_lines(valid: DataFrame, stream: str = "stderr", block: int = SEQ_BLOC
 
 
 def failure_tails(lines: DataFrame, failed_runs: DataFrame, k: int = 20) -> DataFrame:
-    """The last ``k`` stderr lines of every failed run (``failed_runs`` lists their run_id)."""
-    mine = lines.join(failed_runs.select("run_id"), "run_id", "left_semi")
+    """The last ``k`` stderr lines of every failed run (``failed_runs`` lists their run_id).
+
+    The failed runs are counted first (one small aggregate over the run
+    records); that count bounds both per-run tables, so within the broadcast
+    limit neither join shuffles the lines by run, and a run holding most of
+    the output is not gathered into one task.
+    """
+    ids = failed_runs.select("run_id").distinct()
+    n_runs = ids.count()
+    mine = lines.join(broadcast_bounded(ids, n_runs), "run_id", "left_semi")
     last = mine.groupBy("run_id").agg(F.max("line_number").alias("n"))
-    return (mine.join(last, "run_id").where(F.col("line_number") > F.col("n") - k)
+    return (mine.join(broadcast_bounded(last, n_runs), "run_id").where(F.col("line_number") > F.col("n") - k)
             .select("run_id", "line_number", "line"))
 
 
