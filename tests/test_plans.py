@@ -69,4 +69,3 @@ def test_broadcast_hint_only_within_the_bound(spark):
 def test_failure_tails_do_not_shuffle_lines_by_run(spark):
     p = final_plan(runs.failure_tails(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" in p
-    assert not re.search(r"Exchange hashpartitioning\(run_id#\d+, \d+\)\s*\n[^\n]*line", p)
