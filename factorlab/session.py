@@ -51,11 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     exist, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if named:
+        # Named as a setting but not yet registered with the context: register
+        # it, so DataFrame.checkpoint() writes there.
+        sc.setCheckpointDir(named)
+        return sc.getCheckpointDir().rstrip("/")
     master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
