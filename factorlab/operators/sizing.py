@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` hinted for broadcast when ``max_rows`` (an upper bound on its rows) is within ``limit``."""
+def broadcast_bounded(df: DataFrame, max_rows: int, limit: int | None = None) -> DataFrame:
+    """``df`` hinted for broadcast when ``max_rows`` (an upper bound on its rows) is within ``limit``.
+
+    ``limit`` defaults to ``BROADCAST_ROW_LIMIT`` as it is when the job is planned.
+    """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return F.broadcast(df) if 0 <= max_rows <= limit else df

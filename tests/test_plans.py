@@ -69,3 +69,25 @@ def test_broadcast_hint_only_within_the_bound(spark):
 def test_failure_tails_do_not_shuffle_lines_by_run(spark):
     p = final_plan(runs.failure_tails(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" not in p and "BroadcastHashJoin" in p
+
+
+def test_jobs_give_the_same_rows_past_the_broadcast_limit(spark, monkeypatch):
+    from factorlab.operators import sizing
+    from tests.compare import spark_rows
+    folder = data_dir("sf0.01")
+    jobs = (panel.bar_gaps, panel.universe_size, panel.panel_sample, runs.failure_tails,
+            runs.frequent_stderr_lines, catalog.new_factors)
+    def rows(df):
+        return sorted(map(repr, spark_rows(df)))
+
+    hinted = [rows(job(spark, folder)) for job in jobs]
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 0)
+    try:
+        for job, want in zip(jobs, hinted):
+            df = job(spark, folder)
+            assert "BroadcastHashJoin" not in plan(df), job.__name__
+            assert rows(df) == want, job.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
