@@ -105,9 +105,14 @@ def parse_event_ts(text: Column) -> Column:
                                      F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
 
 
-def parse_event_lines(lines: DataFrame) -> DataFrame:
-    """All non-blank lines with parsed fields, a ``reason`` (NULL when valid) and the raw line."""
-    distinct = lines.dropDuplicates(["path", "line_no"])
+def parse_event_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
+    """All non-blank lines with parsed fields, a ``reason`` (NULL when valid) and the raw line.
+
+    Rows with the same (path, line_no) are copies and are kept once; with
+    ``dedup=False`` the copies pass through (parsed alike), for callers that
+    remove them later or are not affected by them.
+    """
+    distinct = lines.dropDuplicates(["path", "line_no"]) if dedup else lines
     nonblank = distinct.where(F.regexp_replace("line", r"(?U)\s", "") != "")
     v = F.col("__v")
     # The emptied text is a column of its own, so it is computed once per line.

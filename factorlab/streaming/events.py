@@ -12,6 +12,7 @@ from factorlab.streaming.common import latest_per_key, run_to_completion, write_
 
 EVENT_SCHEMA = ("path string, line_no bigint, ts timestamp, level string, event string, run_id string, "
                 "workspace_dir string, step string, message string, data string")
+QUARANTINE_SCHEMA = "path string, line_no bigint, reason string, line string"
 TIMELINE_SCHEMA = ("run_id string, step string, started_at timestamp, ended_at timestamp, "
                    "duration_seconds double, outcome string")
 
@@ -19,10 +20,12 @@ TIMELINE_SCHEMA = ("run_id string, step string, started_at timestamp, ended_at t
 def event_ingest(lines_stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Parse event lines as they arrive into the events table and the quarantine.
 
-    (path, line_no) is deduplicated across batches in operator state; each
-    batch's parsed rows and quarantined lines are written under its batch id.
+    Each batch's parsed rows and quarantined lines are written under its batch
+    id.  A line delivered again is written again (copies parse alike); the
+    readers keep each (path, line_no) once, so the stream holds no per-line
+    state however many lines it has seen.
     """
-    parsed = parse_event_lines(lines_stream)
+    parsed = parse_event_lines(lines_stream, dedup=False)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -40,12 +43,27 @@ def read_events(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/events"
     if not path_exists(spark, path):
         return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(path).select(*EVENT_COLS)
+    # Copies from repeated deliveries collapse in a map-side combined aggregate.
+    return (spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(path).select(*EVENT_COLS)
+            .dropDuplicates(["path", "line_no"]))
+
+
+def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
+    path = f"{out_root}/quarantine"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    return (spark.read.schema(QUARANTINE_SCHEMA + ", batch_id bigint").parquet(path)
+            .select("path", "line_no", "reason", "line").dropDuplicates(["path", "line_no"]))
 
 
 def step_timeline_stream(lines_stream: DataFrame, out_root: str, checkpoint: str) -> None:
-    """Keep each (run_id, step) timeline current as event lines arrive (update mode)."""
-    parsed = parse_event_lines(lines_stream).where(F.col("reason").isNull())
+    """Keep each (run_id, step) timeline current as event lines arrive (update mode).
+
+    The state is one row per (run_id, step).  Lines are not de-duplicated: the
+    earliest start and the highest-ranked ending are the same however often a
+    line is delivered.
+    """
+    parsed = parse_event_lines(lines_stream, dedup=False).where(F.col("reason").isNull())
     lc = lifecycle(parsed)
     rank = (F.when(F.col("suffix") == "failed", 3).when(F.col("suffix") == "completed", 2)
             .when(F.col("suffix") == "skipped", 1))
