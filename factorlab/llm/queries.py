@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, mixing
+from factorlab.llm import exact_dedup, mixing, pieces, token_store
 from factorlab.llm.tables import read
+from factorlab.session import work_dir
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -16,3 +18,25 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def exact_repeats(spark: SparkSession, root: str) -> DataFrame:
     """For each document, which document with the same text stays."""
     return exact_dedup.repeat_groups(read(spark, root, "documents"))
+
+
+def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents as a compressed store and read every document back from it."""
+    store = work_dir(spark, "token-store")
+    token_store.write(read(spark, root, "documents"), store, token_store.default_tokenizer("word_bpe_49k.json"))
+    return token_store.read(spark, store, with_ids=False)
+
+
+def piece_digests(docs: DataFrame) -> DataFrame:
+    """Counts and hashes of each document's SentencePiece ids and of the text they decode to."""
+    encoded = pieces.encode_documents(docs, token_store.default_tokenizer("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("bytes_covered"))
+
+
+def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """SentencePiece digests of all documents."""
+    return piece_digests(read(spark, root, "documents"))
