@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, mixing, pieces, token_store
+from factorlab.llm import exact_dedup, mixing, pieces, simhash, token_store
 from factorlab.llm.tables import read
 from factorlab.session import work_dir
 
@@ -40,3 +40,8 @@ def piece_digests(docs: DataFrame) -> DataFrame:
 def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece digests of all documents."""
     return piece_digests(read(spark, root, "documents"))
+
+
+def near_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return simhash.near_groups(read(spark, root, "documents"))
