@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, mixing, pieces, simhash, token_store
+from factorlab.llm import exact_dedup, licence_scan, mixing, pieces, secret_scan, simhash, token_store
 from factorlab.llm.tables import read
 from factorlab.session import work_dir
 
@@ -45,3 +45,28 @@ def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:
 def near_repeats(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return simhash.near_groups(read(spark, root, "documents"))
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, places and a digest of the secrets in each document."""
+    found = secret_scan.find_secrets(read(spark, root, "documents"))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    return found.select(
+        "doc_id", *map(count, base),
+        F.sha2(joined(F.filter("spans", lambda s: s.kind.isin(base))), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of each document."""
+    found = licence_scan.find_licences(read(spark, root, "documents"))
+    starts = F.transform("places", lambda p: p.start.cast("long"))
+    labels = lambda spans: F.transform(spans, lambda s: s.label)
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(labels("places")).alias("base_labels"),
+        joined(F.concat(labels("places"), labels("notices"))).alias("labels"), "score")
