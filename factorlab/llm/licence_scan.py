@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from factorlab.llm.batches import slices, utf8
+from factorlab.llm.batches import slices, utf8, words_of
 
 #: Phrases whose every place is reported.
 PHRASES = (("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license"))
@@ -43,15 +43,6 @@ NOTICES = (
 #: many words apart; and they must cover this share of the notice.
 LEAST_WORDS, MOST_GAP, LEAST_COVER = 4, 12, 0.8
 
-#: Letters A-Z become lower case; every other ASCII byte but digits and letters separates words.
-_WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
-
-
-def words_of(text: bytes) -> list[bytes]:
-    """The lower-cased words of a text: runs of ASCII letters and digits and of characters beyond ASCII."""
-    return text.translate(_WORD_BYTES).split()
-
-
 @dataclass
 class Match:
     """Words ``start`` to ``end`` (exclusive) of a text, equal to the words of a template that end at ``at``."""

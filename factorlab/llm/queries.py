@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorlab.llm import exact_dedup, licence_scan, mixing, pieces, secret_scan, simhash, token_store
+from factorlab.llm import (
+    exact_dedup, licence_scan, mixing, neighbours, pieces, secret_scan, sharding, simhash, token_store, toxicity)
 from factorlab.llm.tables import read
 from factorlab.session import work_dir
 
@@ -70,3 +71,23 @@ def licences(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
         joined(labels("places")).alias("base_labels"),
         joined(F.concat(labels("places"), labels("notices"))).alias("labels"), "score")
+
+
+#: Shards of the training set.
+SHARDS = [f"shard-{n:03d}" for n in range(256)]
+
+
+def shard_placement(spark: SparkSession, root: str) -> DataFrame:
+    """The shard of each document."""
+    return sharding.place(read(spark, root, "documents"), SHARDS)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels that aren't held out."""
+    docs = read(spark, root, "documents")
+    return toxicity.score(docs, toxicity.fit(docs, read(spark, root, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    return neighbours.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
