@@ -47,6 +47,9 @@ class Encoder:
         cut = self.tokenizer.pre_tokenizer
         if cut is None or any(c.isspace() or c in "Ġ▁" for piece, _ in cut.pre_tokenize_str("a b \t c") for c in piece):
             raise ValueError("the tokenizer keeps white space, so its words can't be encoded apart")
+        # Where a full stop or comma never joins a word before it, "word" and "word," need encoding once.
+        self.stops_apart = [piece for piece, _ in cut.pre_tokenize_str("ab.,c")] == ["ab", ".,", "c"] and not any(
+            c in t.content for t in self.tokenizer.get_added_tokens_decoder().values() for c in ".,")
         self.known: dict[str, bytes] = {}
         self.end = np.array([end_id], "<u4").tobytes()
 
@@ -63,13 +66,20 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers; null is empty."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.stops_apart:
+            texts = pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
         if len(self.known) + len(distinct) > REMEMBERED_WORDS:
             self.known.clear()
-        self._learn([w for w in distinct if w not in self.known])
-        ids = pa.array([self.known[w] for w in distinct], pa.binary()).take(words.indices)
+        found = list(map(self.known.get, distinct))
+        new = [n for n, ids in enumerate(found) if ids is None]
+        self._learn([distinct[n] for n in new])
+        for n in new:
+            found[n] = self.known[distinct[n]]
+        ids = pa.array(found, pa.binary()).take(words.indices)
         _, ends, data = ids.buffers()
         ends = np.frombuffer(ends, "i4") if ends else np.zeros(1, "i4")
         cuts = ends[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
