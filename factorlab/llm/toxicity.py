@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from factorlab.llm.batches import slices, utf8, words_of
 
 #: The classifier is fitted on so many texts at most, spread evenly by a hash of doc_id; all texts are scored.
-MOST_TOXIC, MOST_UNLABELLED = 3000, 9000
+MOST_TOXIC, MOST_UNLABELLED = 2000, 6000
 #: A feature counts if it is in so large a share of toxic texts, in so many times the share of clean texts, and by so
 #: many standard errors more.
 LEAST_SHARE, LEAST_TIMES, LEAST_ERRORS = 0.03, 12.0, 3.0
@@ -73,7 +73,10 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, s
     bias = np.log(prior / (1 - prior))
     if not toxic or not unlabelled:
         return Classifier({}, float(bias))
-    texts = toxic + unlabelled
+    # A feature of few toxic texts never counts; without those, little is left to hold in memory.
+    common, texts_with = np.unique(np.concatenate(toxic), return_counts=True)
+    common = common[texts_with + 1 > LEAST_SHARE * (len(toxic) + 2)]
+    texts = [t[np.isin(t, common)] for t in toxic + unlabelled]
     hashes, at = np.unique(np.concatenate(texts), return_inverse=True)
     row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
     is_toxic = np.arange(len(texts)) < len(toxic)
