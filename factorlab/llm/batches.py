@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 
 
-def slices(batches: Iterable[pa.RecordBatch], most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The batches in slices of about ``most`` bytes, so that a worker unpacks few long texts at once."""
     for batch in batches:
         step = max(1, batch.num_rows * most // max(1, batch.nbytes))

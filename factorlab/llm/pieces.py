@@ -150,7 +150,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches):
         encoder = Encoder(model)
-        for batch in slices(batches, 4 << 20):
+        for batch in slices(batches, 1 << 20):
             ids, begins, ends = zip(*encoder.encode(utf8(batch)))
             decoded = encoder.library.decode([i.tolist() for i in ids], num_threads=1)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists(ids), lists(begins), lists(ends),

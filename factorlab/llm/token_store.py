@@ -125,7 +125,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> N
     def compress(batches):
         encoder = Encoder(vocabulary, end_id)
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(trained) if trained else None, level=3)
-        for batch in slices(batches):
+        for batch in slices(batches, 8 << 20):
             ids = encoder.encode(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),

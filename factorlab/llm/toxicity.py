@@ -149,8 +149,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the texts that a classifier learned from ``labels`` calls toxic; columns stay as they are."""
     classifier = fit(docs, labels)
 
-    @F.pandas_udf("boolean")
-    def clean(texts):
-        return texts.map(lambda t: classifier.score((t or "").encode()) < THRESHOLD).astype("bool")
+    def run(batches):
+        for batch in slices(batches):
+            yield batch.filter(pa.array([classifier.score(t) < THRESHOLD for t in utf8(batch)], pa.bool_()))
 
-    return docs.filter(clean("text"))
+    return docs.mapInArrow(run, docs.schema)
