@@ -14,7 +14,7 @@ ENDING_RANK = {"failed": 3, "completed": 2, "skipped": 1}
 
 def lifecycle(events: DataFrame) -> DataFrame:
     """Lifecycle events only, with their suffix (started / completed / failed / skipped)."""
-    suffix = F.regexp_extract("event", r"_(started|completed|failed|skipped)$", 1)
+    suffix = F.regexp_extract("event", r"_(started|completed|failed|skipped)\z", 1)
     return events.withColumn("suffix", suffix).where(F.col("suffix") != "")
 
 
@@ -33,7 +33,7 @@ def step_timeline(events: DataFrame) -> DataFrame:
 
 
 def captured_output_events(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("event").rlike(r"_(line|chunk)$"))
+    return parsed.where(F.col("event").rlike(r"_(line|chunk)\z"))
 
 
 def capture_reconcile(valid_records: DataFrame, parsed_events: DataFrame) -> DataFrame:

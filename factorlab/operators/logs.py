@@ -29,7 +29,7 @@ PREVIEW_CHARS = 200
 
 # An error or warning type at the very start of a line: a dotted ASCII identifier
 # ending in Error, Exception or Warning, then ':' or the end of the line.
-SIGNATURE_PATTERN = r"^([A-Za-z_][A-Za-z0-9_.]*(?:Error|Exception|Warning))(?::|\z)"
+SIGNATURE_PATTERN = r"^((?=[A-Za-z_])[A-Za-z0-9_.]*(?:Error|Exception|Warning))(?::|\z)"
 
 
 def valid_records(records: DataFrame) -> DataFrame:

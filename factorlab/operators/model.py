@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.functions import series
@@ -37,6 +37,9 @@ def return_model_train(panel: DataFrame, factors: dict[str, Column] | None = Non
     names = list(factors)
     label = label_name(1)
     wide = factor_frame(panel, factors, horizons=(1,))
+    # A label belongs to the day that reveals it: the next bar's.
+    following = F.lead("datetime").over(Window.partitionBy("instrument").orderBy("datetime"))
+    wide = wide.withColumn("label_day", F.datediff(following, F.lit("1970-01-01")))
     complete = wide.dropna(subset=[*names, label]).withColumn("day", F.datediff("datetime", F.lit("1970-01-01")))
     complete.persist()
     try:
@@ -44,14 +47,14 @@ def return_model_train(panel: DataFrame, factors: dict[str, Column] | None = Non
         if cut is None:
             return spark.createDataFrame([], RESULT_SCHEMA)
         assembler = VectorAssembler(inputCols=names, outputCol="features")
-        train = assembler.transform(complete.where(F.col("day") <= cut))
+        train = assembler.transform(complete.where(F.col("label_day") <= cut))
         test = assembler.transform(complete.where(F.col("day") > cut))
         model = LinearRegression(featuresCol="features", labelCol=label, regParam=reg_param).fit(train)
         pred = model.transform(test).select("datetime", F.col("prediction").alias("value"),
                                             F.col(label).alias("label"))
         ic = daily_ic(pred, keys=("datetime",), min_pairs=min_pairs)
         stats = ic.agg(F.count("ic").alias("days"), F.avg("ic").alias("m"), F.stddev_samp("ic").alias("s")).first()
-        counts = complete.agg(F.count_if(F.col("day") <= cut).alias("tr"), F.count_if(F.col("day") > cut).alias("te")).first()
+        counts = complete.agg(F.count_if(F.col("label_day") <= cut).alias("tr"), F.count_if(F.col("day") > cut).alias("te")).first()
         coef = [float(x) for x in model.coefficients.toArray()]
         ir = (stats["m"] / stats["s"]) if stats["m"] is not None and stats["s"] else None
         row = ("linear", names, coef, float(model.intercept), int(counts["tr"]), int(counts["te"]),

@@ -90,8 +90,10 @@ def factor_sharpe(panel: DataFrame, factors: dict[str, Column] | None = None,
     day = Window.partitionBy("factor", "datetime")
     demeaned = pairs.withColumn("d", F.col("value") - F.avg("value").over(day))
     daily = (demeaned.groupBy("factor", "datetime")
-             .agg(F.sum(F.abs("d")).alias("gross"), F.sum(F.col("d") * F.col("label")).alias("pnl"))
-             .where(F.col("gross") > 0)
+             .agg(F.sum(F.abs("d")).alias("gross"), F.sum(F.col("d") * F.col("label")).alias("pnl"),
+                  F.min("value").alias("low"), F.max("value").alias("high"))
+             # Equal values can differ from their mean by a rounding error.
+             .where((F.col("low") < F.col("high")) & (F.col("gross") > 0))
              .select("factor", (F.col("pnl") / F.col("gross")).alias("ret")))
     return (daily.groupBy("factor")
             .agg(F.count("ret").cast("bigint").alias("days"), F.avg("ret").alias("mean_return"),

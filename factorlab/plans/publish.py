@@ -175,7 +175,10 @@ def catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish every run's catalog files; returns the written (run_id, file, content) rows."""
     out = work_dir(spark, "catalog_publish")
     harvest_job(spark, read_table(spark, root, "workspace_files"), read_table(spark, root, "run_launches"), out)
-    return (spark.read.text(f"{out}/files", wholetext=True)
+    files = spark.read.text(f"{out}/files", wholetext=True)
+    if "run_id" not in files.columns:  # no run has factors, so there is no folder to take it from
+        return spark.createDataFrame([], "run_id string, file string, content string")
+    return (files
             .select("run_id", "file", F.col("value").alias("content")))
 
 

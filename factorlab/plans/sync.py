@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from factorlab import schemas
 from factorlab.operators.snapshots import manifest_times, snapshot_freshness
@@ -19,6 +20,13 @@ from factorlab.sources.sinks import publish, read_published
 REFRESH_SCHEMA = "dataset string, reason string, refreshed boolean, rows bigint"
 
 
+def read_datasets(spark: SparkSession, store: str) -> DataFrame:
+    """A store partitioned by ``dataset``, whose names stay text even where they look like numbers."""
+    fields = spark.read.parquet(store).schema
+    return spark.read.schema(T.StructType([
+        T.StructField(f.name, T.StringType() if f.name == "dataset" else f.dataType) for f in fields])).parquet(store)
+
+
 def refresh_job(spark: SparkSession, decisions: DataFrame, remote_store: str, local_store: str) -> DataFrame:
     """Replace every dataset marked for refresh with its remote payload.
 
@@ -28,10 +36,10 @@ def refresh_job(spark: SparkSession, decisions: DataFrame, remote_store: str, lo
     stale = decisions.where(F.col("refresh")).select("dataset", "reason")
     if not path_exists(spark, remote_store):
         return stale.select("dataset", "reason", F.lit(False).alias("refreshed"), F.lit(0).cast("bigint").alias("rows"))
-    payload = spark.read.parquet(remote_store).join(stale.select("dataset"), "dataset", "left_semi")
+    payload = read_datasets(spark, remote_store).join(stale.select("dataset"), "dataset", "left_semi")
     (payload.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dataset").parquet(local_store))
-    copied = spark.read.parquet(local_store).join(stale.select("dataset"), "dataset", "left_semi") \
+    copied = read_datasets(spark, local_store).join(stale.select("dataset"), "dataset", "left_semi") \
         .groupBy("dataset").agg(F.count("*").alias("rows"))
     present = payload.select("dataset").distinct().withColumn("refreshed", F.lit(True))
     return (stale.join(present, "dataset", "left").join(copied, "dataset", "left")

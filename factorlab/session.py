@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small text file (a pointer or a data dictionary) through Hadoop."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorlab.sources.sinks import json_scalar
 
-EVENT_TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,6})?Z$"
+EVENT_TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,6})?Z\z"
 EVENT_COLS = ("path", "line_no", "ts", "level", "event", "run_id", "workspace_dir", "step", "message", "data")
 
 
@@ -112,6 +112,8 @@ def parse_event_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
     ``dedup=False`` the copies pass through (parsed alike), for callers that
     remove them later or are not affected by them.
     """
+    # Of a key that a line repeats, the last value counts, as in other JSON parsers.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct = lines.dropDuplicates(["path", "line_no"]) if dedup else lines
     nonblank = distinct.where(F.regexp_replace("line", r"(?U)\s", "") != "")
     v = F.col("__v")
@@ -133,10 +135,11 @@ def parse_event_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
               .when(missing(level), F.lit("missing_level"))
               .when(missing(event), F.lit("missing_event"))
               .when(missing(run_id), F.lit("missing_run_id")))
-    return parsed.select(
-        "path", "line_no", "line", reason.alias("reason"), ts.alias("ts"), level.alias("level"),
+    # Filters on the fields don't move below a generator, where they would parse each line again.
+    return parsed.select("path", "line_no", "line", F.inline(F.array(F.struct(
+        reason.alias("reason"), ts.alias("ts"), level.alias("level"),
         event.alias("event"), run_id.alias("run_id"), _text(v, "workspace_dir").alias("workspace_dir"),
-        _text(v, "step").alias("step"), _text(v, "message").alias("message"), data.alias("data"))
+        _text(v, "step").alias("step"), _text(v, "message").alias("message"), data.alias("data")))))
 
 
 def event_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -35,9 +35,9 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 
 
 def fingerprint(df: DataFrame) -> str:
-    """Order-independent content fingerprint: row count and xor of row hashes (one aggregate pass)."""
+    """Order-independent content fingerprint: row count and sum of row hashes (one aggregate pass)."""
     row = df.agg(F.count("*").alias("n"),
-                 F.bit_xor(F.xxhash64(F.to_json(F.struct(*df.columns)))).alias("h")).first()
+                 F.sum(F.xxhash64(F.to_json(F.struct(*df.columns))).cast("decimal(38,0)")).alias("h")).first()
     return f"{row['n']}:{row['h']}"
 
 

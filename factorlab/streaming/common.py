@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab import schemas
-from factorlab.session import path_exists
+from factorlab.session import is_folder, path_exists
+from factorlab.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (files named ``name*.parquet``) arriving in ``folder``."""
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the Parquet files of table ``name`` arriving in ``folder``.
+
+    The table is the folder ``name.parquet`` with files of any name, or else the files ``name*.parquet``.
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name])
+    if is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    else:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
