@@ -20,9 +20,12 @@ from factorlab.llm.batches import slices, utf8, words_of
 
 #: The classifier is fitted on so many texts at most, spread evenly by a hash of doc_id; all texts are scored.
 MOST_TOXIC, MOST_UNLABELLED = 2000, 6000
-#: A feature counts if it is in so large a share of toxic texts, in so many times the share of clean texts, and by so
-#: many standard errors more.
-LEAST_SHARE, LEAST_TIMES, LEAST_ERRORS = 0.03, 12.0, 3.0
+#: A feature counts from so many toxic texts on, however small a share of them that is.
+LEAST_TEXTS = 3
+#: Added to a feature's toxic and clean texts, so that one without clean texts isn't taken for certain.
+SMOOTHING = 0.05
+#: Weight of the squared coefficients in the risk.
+PENALTY = 1e-4
 #: Lengths of the beginnings of words that are features too, in bytes.
 BEGINNINGS = (4, 5)
 THRESHOLD = 0.7
@@ -51,54 +54,61 @@ class Classifier:
         return float(_sigmoid(self.bias + sum(get(h, 0.0) for h in features(text))))
 
 
-def _telling(is_toxic: np.ndarray, row: np.ndarray, word: np.ndarray, prior: float) -> np.ndarray:
-    """Which features tell toxic texts from clean ones; clean shares are those of unlabelled texts less the toxic part."""
+def _log_odds(is_toxic: np.ndarray, row: np.ndarray, word: np.ndarray, prior: float) -> np.ndarray:
+    """How much likelier each feature is in toxic than in clean texts, as a logarithm; below 0 if it speaks for clean.
+
+    Clean shares are those of unlabelled texts less the toxic part.
+    """
     toxic, other = is_toxic.sum(), (~is_toxic).sum()
-    # One text more on either side, so that a word of few texts isn't taken for a certain one.
-    in_toxic = (np.bincount(word, is_toxic[row]) + 1) / (toxic + 2)
-    in_other = (np.bincount(word, ~is_toxic[row]) + 1) / (other + 2)
+    in_toxic, in_other = np.bincount(word, is_toxic[row]) / toxic, np.bincount(word, ~is_toxic[row]) / other
     in_clean = np.maximum(0, (in_other - prior * in_toxic) / (1 - prior))
-    error = np.sqrt(in_toxic * (1 - in_toxic) / toxic + in_other * (1 - in_other) / other)
-    return (in_toxic > np.maximum(LEAST_SHARE, LEAST_TIMES * in_clean)) & (in_toxic - in_clean > LEAST_ERRORS * error)
+    return np.log((toxic * in_toxic + SMOOTHING) / (toxic * in_clean + SMOOTHING))
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 200,
-          rate: float = 0.2) -> Classifier:
+          rate: float = 0.05) -> Classifier:
     """Fit a classifier to texts given as arrays of distinct features; ``prior`` is the share of toxic texts.
 
     Minimises prior * R(toxic as 1) + max(0, R(unlabelled as 0) - prior * R(toxic as 0)) with logistic loss, by
-    Adam over all texts.
+    Adam over all texts.  A feature's value is its log odds, so that rare signs of toxic texts weigh as much as
+    common ones and words of all texts next to nothing; a penalty on the coefficients keeps them small.
     """
     prior = min(max(prior, 1e-3), 0.999)
     bias = np.log(prior / (1 - prior))
     if not toxic or not unlabelled:
         return Classifier({}, float(bias))
-    # A feature of few toxic texts never counts; without those, little is left to hold in memory.
-    common, texts_with = np.unique(np.concatenate(toxic), return_counts=True)
-    common = common[texts_with + 1 > LEAST_SHARE * (len(toxic) + 2)]
-    texts = [t[np.isin(t, common)] for t in toxic + unlabelled]
-    hashes, at = np.unique(np.concatenate(texts), return_inverse=True)
-    row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    is_toxic = np.arange(len(texts)) < len(toxic)
-    telling = _telling(is_toxic, row, at, prior)
-    keep = telling[at]
-    row, at, hashes = row[keep], (np.cumsum(telling) - 1)[at[keep]], hashes[telling]
-    weights, n = np.zeros(len(hashes) + 1), len(texts)
+    hashes, texts_with = np.unique(np.concatenate(toxic), return_counts=True)
+    hashes = hashes[texts_with >= LEAST_TEXTS]
+    if not len(hashes):
+        return Classifier({}, float(bias))
+    # Text by text, so that no second copy of all features is held in memory.
+    found = []
+    for text in toxic + unlabelled:
+        at = np.minimum(np.searchsorted(hashes, text), len(hashes) - 1)
+        found.append(at[hashes[at] == text])
+    n = len(found)
+    row, at = np.repeat(np.arange(n), [len(f) for f in found]), np.concatenate(found)
+    del found
+    is_toxic = np.arange(n) < len(toxic)
+    odds = _log_odds(is_toxic, row, at, prior)
+    weights = np.zeros(len(hashes) + 1)
     weights[-1] = bias
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        logit = weights[-1] + np.bincount(row, weights[at], n)
+        logit = weights[-1] + np.bincount(row, (weights[:-1] * odds)[at], n)
         p = _sigmoid(logit)
         # Logistic loss of a text as clean; its derivative is p.
         as_clean = np.logaddexp(0, logit)
         clean_risk = as_clean[~is_toxic].mean() - prior * as_clean[is_toxic].mean()
         clean_slope = np.where(is_toxic, -prior * p / len(toxic), p / len(unlabelled))
         slope = np.where(is_toxic, prior * (p - 1) / len(toxic), 0) + clean_slope if clean_risk >= 0 else -clean_slope
-        gradient = np.append(np.bincount(at, slope[row], len(hashes)), slope.sum())
+        gradient = np.append(np.bincount(at, slope[row], len(hashes)) * odds, slope.sum())
+        if clean_risk >= 0:
+            gradient[:-1] += PENALTY * weights[:-1]
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient ** 2 - square)
         weights -= rate * mean / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
-    return Classifier(dict(zip(hashes.tolist(), weights.tolist())), float(weights[-1]))
+    return Classifier(dict(zip(hashes.tolist(), (weights[:-1] * odds).tolist())), float(weights[-1]))
 
 
 def held_out(doc_id: Column) -> Column:
