@@ -171,17 +171,39 @@ class Scanner:
                 matches.setdefault(t, []).append(Match(at + 1 - length, at + 1, end))
 
     def _chains(self, template: int, found: list[Match]):
-        """Join matches that follow one another in the text and in the notice; yield those that cover enough."""
+        """Join matches that follow one another in the text and in the notice; yield those that cover enough.
+
+        Each match extends the earlier chain with which it covers most of the notice, or starts anew if it covers as
+        much alone.  A chain that covers enough is only extended by the very next match, so that copies stay apart.
+        """
         label, words = self.notices[template - len(self.phrases)]
-        chain, covered = [], 0
-        for m in [*found, None]:
-            if m and chain and m.start - chain[-1].end <= MOST_GAP and m.at > chain[-1].at:
-                covered += min(m.end - m.start, m.at - chain[-1].at)
-                chain.append(m)
+        least = LEAST_COVER * len(words)
+        covers, before = [], []
+        for j, m in enumerate(found):
+            covered, last = m.end - m.start, None
+            for i in range(j - 1, -1, -1):
+                if m.start - found[i].end > MOST_GAP:
+                    break
+                if m.at > found[i].at and (i == j - 1 or covers[i] < least):
+                    joined = covers[i] + min(m.end - m.start, m.at - found[i].at)
+                    if joined > covered:
+                        covered, last = joined, i
+            covers.append(covered)
+            before.append(last)
+        used = set()
+        for j in sorted((j for j, c in enumerate(covers) if c >= least), key=lambda j: -covers[j]):
+            chain, at = [], j
+            while at is not None and at not in used:
+                chain.append(at)
+                at = before[at]
+            if not chain:
                 continue
-            if chain and covered >= LEAST_COVER * len(words):
-                yield label, chain[0].start, chain[-1].end, covered / len(words)
-            chain, covered = [m], m.end - m.start if m else 0
+            # Without the matches that a better chain took, the first one left counts in full.
+            first = found[chain[-1]]
+            covered = covers[j] - covers[chain[-1]] + first.end - first.start
+            if covered >= least:
+                used.update(chain)
+                yield label, first.start, found[j].end, covered / len(words)
 
 
 def find_licences(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:

@@ -67,6 +67,16 @@ def test_phrases_and_notices(spark):
     assert licence_scan.find_licences(docs.limit(0)).count() == 0
 
 
+def test_notice_after_a_fragment_of_it():
+    """A heading that repeats part of a notice doesn't hide the notice, nor do copies hide one another."""
+    scan = lambda text: [s for s in licence_scan.Scanner().scan(licence_scan.words_of(text.encode()))[1] if s[3] == 1]
+    by = "This work is licensed under a Creative Commons Attribution 4.0 International License. "
+    assert scan("Creative Commons Attribution 4.0 International. " + by) == [("cc-by", 9, 19, 1.0)]
+    gpl = "This software is licensed under the GNU General Public License, version 3. "
+    assert scan("GNU General Public License. " + gpl) == [("gpl-3.0", 7, 16, 1.0)]
+    assert [s[0] for s in scan(gpl * 3 + by * 2)] == ["gpl-3.0"] * 3 + ["cc-by"] * 2
+
+
 def test_whole_table(spark):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_dir('odd')}/documents.parquet").collect()}
     check(by_id(queries.licences(spark, data_dir("odd")), *COLUMNS), texts)
