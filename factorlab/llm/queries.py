@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.llm import (
-    exact_dedup, licence_scan, mixing, neighbours, pieces, secret_scan, sharding, simhash, token_store, toxicity)
+    exact_dedup, licence_scan, mixing, neighbours, pieces, repeated_passages, secret_scan, sharding, simhash, token_store,
+    toxicity)
 from factorlab.llm.tables import read
 from factorlab.session import work_dir
 
@@ -91,3 +92,11 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one."""
     return neighbours.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, and a hash of what is left of it."""
+    left = repeated_passages.remove_repeats(read(spark, root, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
