@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlab.llm import (
-    exact_dedup, licence_scan, mixing, neighbours, pieces, repeated_passages, secret_scan, sharding, simhash, token_store,
-    toxicity)
+    exact_dedup, licence_scan, mixing, neighbours, pieces, repeated_passages, secret_scan, sharding, simhash,
+    token_alignment, token_store, toxicity)
 from factorlab.llm.tables import read
 from factorlab.session import work_dir
 
@@ -100,3 +100,9 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document."""
+    return token_alignment.align(read(spark, root, "documents"), token_store.default_tokenizer("byte_bpe_50k.json"),
+                                 token_store.default_tokenizer("piece_bpe_32k.model"))
