@@ -18,7 +18,7 @@ from factorlab.llm.batches import slices
 from factorlab.session import work_dir
 
 #: Text whose distinct words are aligned together, and words encoded as one text.
-BLOCK_BYTES, WORDS_AT_ONCE = 16 << 20, 1000
+BLOCK_BYTES, WORDS_AT_ONCE = 6 << 20, 1000
 #: A space beside white space, or at either end: where such a space is cut off depends on its neighbours.
 _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 UNEVEN = f"^ | $|{_BLANK} | {_BLANK}"
