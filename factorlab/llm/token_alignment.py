@@ -19,6 +19,8 @@ from factorlab.session import work_dir
 
 #: Text whose distinct words are aligned together, and words encoded as one text.
 BLOCK_BYTES, WORDS_AT_ONCE = 6 << 20, 1000
+#: Distinct words whose ids a worker holds as Python lists at a time.
+PORTION = 40_000
 #: A space beside white space, or at either end: where such a space is cut off depends on its neighbours.
 _BLANK = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 UNEVEN = f"^ | $|{_BLANK} | {_BLANK}"
@@ -131,8 +133,14 @@ class Aligner:
         self.written = [*number(self.a, ",|"), *number(self.b, ",;")]
         self.written_size = np.array([len(w) for w in self.written], "i8")
 
-    def words(self, words: list[str], joins: list[bool]) -> dict:
+    def words(self, words: pa.Array, joins: pa.Array) -> dict:
         """Align each word; those that either tokenizer doesn't spell exactly have no tokens."""
+        found = [self._portion(words[at:at + PORTION].to_pylist(), joins[at:at + PORTION].to_pylist())
+                 for at in range(0, max(1, len(words)), PORTION)]
+        groups = pa.concat_arrays([f.pop("groups") for f in found])
+        return {name: np.concatenate([f[name] for f in found]) for name in found[0]} | {"groups": groups}
+
+    def _portion(self, words: list[str], joins: list[bool]) -> dict:
         (a, n_a), (b, n_b) = self.a.ids(words, joins), self.b.ids(words, joins)
         good = (n_a > 0) & (n_b > 0)
         a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
@@ -216,7 +224,7 @@ def align(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
         for batch in slices(batches, BLOCK_BYTES):
             texts = pc.fill_null(batch.column("text"), "")
             starts, words, joins = _split(texts)
-            found = aligner.words(words.dictionary.to_pylist(), joins.to_pylist())
+            found = aligner.words(words.dictionary, joins)
             index = words.indices.to_numpy().astype("i8")
             good = _sums(~found["good"][index], starts) == 0
             hashes = [_hash(found["groups"].take(pa.array(index[i:j]))) if g else ""

@@ -46,7 +46,8 @@ def brute(texts):
              hashlib.sha256(o[3].encode()).hexdigest()) if o else (0, 0, 0, 0, 0, 0, "") for o, l in zip(out, linked)]
 
 
-def test_agrees_with_the_libraries(spark):
+def test_agrees_with_the_libraries(spark, monkeypatch):
+    monkeypatch.setattr(T, "PORTION", 10)
     rng = random.Random(1)
     # Made-up texts, with everything that tokenizers treat in their own way.
     parts = ["the", "thelyoud", "évi", "queeuxan", "word.", "it's", "don't", "\n", "\n\n", "12345", "a\tb", "日本語", "🙂", "x" * 40, "<s>",
