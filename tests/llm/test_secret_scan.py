@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -62,3 +63,10 @@ def test_whole_table(spark):
         want = plain_spans(t)
         assert got[i] == (*(sum(s.startswith(k) for s in want) for k in ("assign", "access", "hex")),
                           hashlib.sha256(",".join(want).encode()).hexdigest())
+
+
+def test_one_long_text_does_not_stall(spark):
+    # Made up for the test: the beginning of a web token, repeated over a megabyte.
+    started = time.time()
+    assert [len(r.spans) for r in secret_scan.find_secrets(documents(spark, [(1, "eyJ" * 350_000)])).collect()] == [0]
+    assert time.time() - started < 20
