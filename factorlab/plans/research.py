@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from factorlab.functions import series
 from factorlab.operators import factors as FV
+from factorlab.operators import formulas
 from factorlab.operators.model import return_model_train as train_return_model
 from factorlab.operators import scoring as S
+from factorlab.plans.catalog import catalog_rows
 from factorlab.plans.panel import clean, history
 from factorlab.sources.tables import read_table
 from factorlab.plans.sql_common import CLEAN_BARS_CTE, FACTORS_CTE, HISTORY_CTE
@@ -128,6 +130,11 @@ def factor_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return S.factor_value_quantiles(FV.factor_values(clean(spark, root)))
 
 
+def catalog_score(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every formula that the mining runs discovered, over the clean panel."""
+    return formulas.catalog_score(catalog_rows(spark, root), clean(spark, root))
+
+
 def return_model_train(spark: SparkSession, root: str) -> DataFrame:
     """Linear model of next-bar return on the standard factors; out-of-sample IC after a 70% date split."""
     return train_return_model(clean(spark, root))

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
+import os
 
 import duckdb
 
-TABLES = ("bars", "calendar_days", "memberships", "run_launches", "log_records", "event_lines",
-          "workspace_files", "run_files", "uploads", "manifests")
-
 
 def duck(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for path in glob.glob(f"{folder}/*.parquet"):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
