@@ -16,6 +16,8 @@ from factorlab.functions import series
 from factorlab.functions.series import by_instrument, guarded_corr, momentum
 from factorlab.operators.factors import factor_frame, factor_label_pairs, label_name, to_long
 from factorlab.operators.panel import with_markets
+from factorlab.operators.sizing import broadcast_bounded
+from factorlab.session import checkpoint_root, work_dir
 
 DECILES = tuple(round(0.1 * k, 1) for k in range(1, 10))
 
@@ -237,3 +239,86 @@ def factor_turnover(values: DataFrame, groups: int = 5) -> DataFrame:
         .select("factor", (F.lit(1.0) - F.coalesce("kept", F.lit(0)) / F.col("size")).alias("turnover"))
     return daily.groupBy("factor").agg(F.count("*").cast("bigint").alias("days"),
                                        F.avg("turnover").alias("mean_turnover"))
+
+
+def factor_backtest(panel: DataFrame, factors: dict[str, Column] | None = None, cost_rate: float = 0.001,
+                    groups: int = 5) -> DataFrame:
+    """Backtest each factor as a portfolio of its top group in equal weights, rebalanced on each date.
+
+    Dates with fewer than ``groups`` pairs are left out.  Values are rounded to 9 decimals before ranking, so that
+    rounding errors decide no tie; equal values rank by instrument.  ``traded`` is the sum of all changes of weight since
+    the factor's previous date, at first since holding nothing, and costs ``cost_rate`` each.  Equity starts from 1.
+
+    Weights of one date are subtracted on the next one, so changes are sums and need no join of two dates.
+    """
+    pairs = _pairs(labelled(panel, factors)).withColumn("value", F.round("value", 9))
+    day, path = Window.partitionBy("factor", "datetime"), Window.partitionBy("factor").orderBy("datetime")
+    top = (pairs.select("factor", "datetime", "instrument", "label", F.count(F.lit(1)).over(day).alias("n"),
+                        F.row_number().over(day.orderBy("value", "instrument")).alias("k"))
+           .where((F.col("n") >= groups) & (F.floor((F.col("k") - 1) * groups / F.col("n")) == groups - 1)))
+    # Three steps read the holdings; they are stored so that the factors are computed once.
+    checkpoint_root(panel.sparkSession)
+    held = top.select("factor", "datetime", "instrument", "label", (1 / F.count(F.lit(1)).over(day)).alias("weight")).checkpoint()
+    daily = held.groupBy("factor", "datetime").agg(F.count(F.lit(1)).alias("holdings"), F.avg("label").alias("gross_return"))
+    following = daily.select("factor", "datetime", F.lead("datetime").over(path).alias("next"))
+    changes = held.join(following, ["factor", "datetime"]).select("factor", "instrument", F.explode(F.array(
+        F.struct("datetime", "weight"), F.struct(F.col("next").alias("datetime"), (-F.col("weight")).alias("weight")))).alias("c"))
+    traded = (changes.groupBy("factor", "c.datetime", "instrument").agg(F.sum("c.weight").alias("change"))
+              .groupBy("factor", "datetime").agg(F.sum(F.abs("change")).alias("traded")))
+    net = daily.join(traded, ["factor", "datetime"]).withColumn("net_return", F.col("gross_return") - cost_rate * F.col("traded"))
+    equity = net.withColumn("equity", F.product(1 + F.col("net_return")).over(path))
+    return equity.select("factor", "datetime", "holdings", "traded", "gross_return", "net_return", "equity",
+                         (F.col("equity") / F.greatest(F.lit(1.0), F.max("equity").over(path)) - 1).alias("drawdown"))
+
+
+#: Values of one range that may be ranked in a task; wider ranges are narrowed first.
+RANKED_ROWS = 10_000
+
+
+def factor_value_quantiles_exact(values: DataFrame, parts: int = 10) -> DataFrame:
+    """Exact quantiles k / ``parts`` of each factor's non-NULL ``values`` (factor, value): the smallest value that at
+    least that share of them doesn't exceed.
+
+    Each quantile keeps a range of values that holds it and its rank there.  A round estimates two values close to it
+    on either side, counts exactly how many values are below and between them, and keeps the part with the quantile.
+    That leaves about a thousandth, so a few rounds lead to ranges that are small enough to rank, whatever the size.
+    """
+    spark = values.sparkSession
+    folder = work_dir(spark, "factor-quantiles")
+    values.where(F.col("value").isNotNull()).select("factor", "value").write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    k = F.explode(F.sequence(F.lit(1), F.lit(parts - 1))).alias("k")
+    ranges = (stored.groupBy("factor").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high"))
+              .select("factor", k, "n", "low", "high").withColumn("rank", F.ceil(F.col("k") * F.col("n") / parts)).checkpoint())
+    wide = (F.col("n") > RANKED_ROWS) & (F.col("low") < F.col("high"))
+    key = ["factor", "k"]
+
+    def inside(some: DataFrame) -> DataFrame:
+        return stored.join(broadcast_bounded(some, some.count()), "factor").where(F.col("value").between(F.col("low"), F.col("high")))
+
+    while not (open_ranges := ranges.where(wide)).isEmpty():
+        sketch = (inside(open_ranges).groupBy(*key)
+                  .agg(F.percentile_approx("value", [j / 2000 for j in range(2001)], 10_000).alias("grid")))
+        # The grid's own values may be a ten-thousandth of the ranks off.
+        place = F.col("rank") / F.col("n") * 2000
+        at = [F.element_at("grid", F.greatest(F.lit(1), F.floor(place).cast("int"))),
+              F.element_at("grid", F.least(F.lit(2001), F.ceil(place).cast("int") + 2))]
+        bounds = open_ranges.join(sketch, key).select("factor", "k", "n", "rank", "low", "high", at[0].alias("a"), at[1].alias("b")).checkpoint()
+        under, between = F.col("value") < F.col("a"), F.col("value").between(F.col("a"), F.col("b"))
+        only = lambda condition, f: f(F.when(condition, F.col("value")))
+        counted = (inside(bounds).groupBy(*key, "n", "rank", "low", "high", "a", "b")
+                   .agg(F.count_if(under).alias("below"), F.count_if(between).alias("middle"), only(under, F.max).alias("last_below"),
+                        only(F.col("value") > F.col("b"), F.min).alias("first_above")))
+        left = F.col("rank") <= F.col("below")
+        right = F.col("rank") > F.col("below") + F.col("middle")
+        pick = lambda x, y, z: F.when(left, x).when(right, y).otherwise(z)
+        narrowed = counted.select(
+            *key, pick(F.col("below"), F.col("n") - F.col("below") - F.col("middle"), F.col("middle")).alias("n"),
+            pick(F.col("low"), F.col("first_above"), F.col("a")).alias("low"), pick(F.col("last_below"), F.col("high"), F.col("b")).alias("high"),
+            pick(F.col("rank"), F.col("rank") - F.col("below") - F.col("middle"), F.col("rank") - F.col("below")).alias("rank"))
+        ranges = ranges.where(~wide).select(*key, "n", "low", "high", "rank").unionByName(narrowed).checkpoint()
+    flat = F.col("low") == F.col("high")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy("value"))
+    ranked = inside(ranges.where(~flat)).withColumn("place", place).where(F.col("place") == F.col("rank")).select(*key, "value")
+    found = ranges.where(flat).select(*key, F.col("low").alias("value")).unionByName(ranked)
+    return found.select("factor", (F.col("k") / parts).alias("q"), "value")

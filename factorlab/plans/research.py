@@ -9,6 +9,7 @@ from factorlab.functions import series
 from factorlab.operators import factors as FV
 from factorlab.operators import formulas
 from factorlab.operators.model import return_model_train as train_return_model
+from factorlab.operators import redundancy
 from factorlab.operators import scoring as S
 from factorlab.plans.catalog import catalog_rows
 from factorlab.plans.panel import clean, history
@@ -135,6 +136,21 @@ def catalog_score(spark: SparkSession, root: str) -> DataFrame:
     return formulas.catalog_score(catalog_rows(spark, root), clean(spark, root))
 
 
+def catalog_redundancy(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of discovered formulas that carry the same signal."""
+    return redundancy.catalog_redundancy(catalog_rows(spark, root), clean(spark, root))
+
+
+def factor_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Daily portfolio returns, equity and drawdown of each standard factor's top fifth."""
+    return S.factor_backtest(clean(spark, root))
+
+
+def factor_value_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
+    """Exact deciles of each standard factor's values."""
+    return S.factor_value_quantiles_exact(FV.factor_values(clean(spark, root)))
+
+
 def return_model_train(spark: SparkSession, root: str) -> DataFrame:
     """Linear model of next-bar return on the standard factors; out-of-sample IC after a 70% date split."""
     return train_return_model(clean(spark, root))
