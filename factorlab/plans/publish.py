@@ -143,13 +143,20 @@ def _latest_catalog(spark: SparkSession, latest_root: str, pointer: dict) -> Dat
 
 
 
+def refresh_latest(spark: SparkSession, root: str, registry: DataFrame, catalog_root: str, latest_root: str) -> DataFrame:
+    """Refresh the latest pointers from the harvest stored at ``catalog_root``, its factor files and manifest included."""
+    catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_root}/catalog")
+    counts = C.factor_counts(catalog_rows)
+    summary = R.run_summary(registry, counts, L.log_counts(L.valid_records(read_table(spark, root, "log_records"))))
+    return latest_job(spark, summary, catalog_rows, R.latest_run(registry, counts), latest_root, f"{catalog_root}/files")
 
 
-def upload_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def upload_job(spark: SparkSession, root: str, out_root: str, catalog_root: str | None = None) -> DataFrame:
     """Archive every run, tally transfers, check gaps and refresh the latest pointers.
 
-    Side outputs land under ``out_root``; the result is the artifact index of
-    all runs after the job.  Re-running on unchanged input changes no output.
+    Side outputs land under ``out_root``; the result is the artifact index of all runs after the job.  Without a
+    harvest at ``catalog_root`` the workspaces are harvested first, once.  Re-running on unchanged input changes no
+    output.
     """
     launches = read_table(spark, root, "run_launches")
     run_files = read_table(spark, root, "run_files")
@@ -158,11 +165,10 @@ def upload_job(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     archive_job(spark, run_files, f"{out_root}/archive")
     A.transfer_tally(uploads).write.mode("overwrite").parquet(f"{out_root}/transfer_tally")
     A.archive_gaps(registry, run_files).write.mode("overwrite").parquet(f"{out_root}/archive_gaps")
-    catalog_rows = C.catalog(read_table(spark, root, "workspace_files"))
-    counts = C.factor_counts(catalog_rows)
-    valid = L.valid_records(read_table(spark, root, "log_records"))
-    summary = R.run_summary(registry, counts, L.log_counts(valid))
-    latest_job(spark, summary, catalog_rows, R.latest_run(registry, counts), f"{out_root}/latest")
+    if catalog_root is None:
+        catalog_root = f"{out_root}/catalog"
+        harvest_job(spark, read_table(spark, root, "workspace_files"), launches, catalog_root)
+    refresh_latest(spark, root, registry, catalog_root, f"{out_root}/latest")
     return A.artifact_index(registry, run_files, uploads)
 
 
@@ -175,11 +181,9 @@ def catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish every run's catalog files; returns the written (run_id, file, content) rows."""
     out = work_dir(spark, "catalog_publish")
     harvest_job(spark, read_table(spark, root, "workspace_files"), read_table(spark, root, "run_launches"), out)
-    files = spark.read.text(f"{out}/files", wholetext=True)
-    if "run_id" not in files.columns:  # no run has factors, so there is no folder to take it from
-        return spark.createDataFrame([], "run_id string, file string, content string")
-    return (files
-            .select("run_id", "file", F.col("value").alias("content")))
+    # Run ids are text, even where they look like numbers.
+    files = spark.read.schema("value string, run_id string, file string").text(f"{out}/files", wholetext=True)
+    return files.select("run_id", "file", F.col("value").alias("content"))
 
 
 def archive_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -187,14 +191,9 @@ def archive_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_publish(spark: SparkSession, root: str) -> DataFrame:
-    launches = read_table(spark, root, "run_launches")
-    registry = R.registry_latest(launches)
-    catalog_rows = C.catalog(read_table(spark, root, "workspace_files"))
-    counts = C.factor_counts(catalog_rows)
-    valid = L.valid_records(read_table(spark, root, "log_records"))
-    summary = R.run_summary(registry, counts, L.log_counts(valid))
-    return latest_job(spark, summary, catalog_rows, R.latest_run(registry, counts),
-                      work_dir(spark, "latest_publish"))
+    launches, out = read_table(spark, root, "run_launches"), work_dir(spark, "latest_publish")
+    harvest_job(spark, read_table(spark, root, "workspace_files"), launches, f"{out}/catalog")
+    return refresh_latest(spark, root, R.registry_latest(launches), f"{out}/catalog", f"{out}/latest")
 
 
 def upload_results(spark: SparkSession, root: str) -> DataFrame:

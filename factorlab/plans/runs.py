@@ -9,7 +9,10 @@ from factorlab.operators import events as E
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
 from factorlab.plans.catalog import catalog_rows, registry
-from factorlab.sources.events import parse_event_lines, event_scan as scan_events
+from factorlab.operators import logfiles as LF
+from factorlab.session import work_dir
+from factorlab.sources.events import event_scan as scan_events, parse_event_lines, write_scan
+from factorlab.sources.sinks import write_run_records
 from factorlab.sources.tables import read_table
 from factorlab.plans.sql_common import EVENTS_CTE, REGISTRY_CTE, VALID_RECORDS_CTE
 
@@ -23,7 +26,8 @@ def counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_registry_latest(spark: SparkSession, root: str) -> DataFrame:
-    return registry(spark, root)
+    """Merge the registry records into a new run table and return its current rows."""
+    return R.merge_registry(read_table(spark, root, "run_launches"), f"{work_dir(spark, 'runs')}/registry")
 
 
 def run_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -58,10 +62,27 @@ def chunk_events(spark: SparkSession, root: str) -> DataFrame:
     return L.chunk_events(valid(spark, root))
 
 
-def run_summary(spark: SparkSession, root: str) -> DataFrame:
+def summaries(spark: SparkSession, root: str) -> DataFrame:
     return R.run_summary(registry(spark, root), counts(spark, root), L.log_counts(valid(spark, root)))
 
 
+def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Store the summary table and each run's record in its archive folder; returns the stored summaries."""
+    return write_run_records(summaries(spark, root), work_dir(spark, "run_summary"))
+
+
+def archive_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Store the contents of every run's log files in a new archive."""
+    pieces = LF.log_pieces(registry(spark, root), valid(spark, root), read_table(spark, root, "event_lines"))
+    return LF.archive_logs(pieces, f"{work_dir(spark, 'archive_logs')}/runs")
+
+
+def event_append(spark: SparkSession, root: str) -> DataFrame:
+    """Append the outcome of each run's archive upload to its event log."""
+    outcomes = LF.upload_outcomes(read_table(spark, root, "uploads"), registry(spark, root))
+    return LF.append_outcomes(read_table(spark, root, "event_lines"), f"{work_dir(spark, 'event_append')}/lines", outcomes)
+
+
 def stderr_lines(spark: SparkSession, root: str) -> DataFrame:
     return L.stream_lines(valid(spark, root), "stderr")
 
@@ -78,12 +99,17 @@ def frequent_stderr_lines(spark: SparkSession, root: str) -> DataFrame:
     return L.frequent_lines(stderr_lines(spark, root), phi=0.001, epsilon=0.0005)
 
 
-def event_scan(spark: SparkSession, root: str) -> DataFrame:
+def events(spark: SparkSession, root: str) -> DataFrame:
     return scan_events(read_table(spark, root, "event_lines"))[0]
 
 
+def event_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Parse all event logs once into a table of events and one of rejected lines; returns the events."""
+    return write_scan(read_table(spark, root, "event_lines"), work_dir(spark, "event_scan"))[0]
+
+
 def step_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return E.step_timeline(event_scan(spark, root))
+    return E.step_timeline(events(spark, root))
 
 
 def capture_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +118,7 @@ def capture_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_search(spark: SparkSession, root: str) -> DataFrame:
-    return E.event_search(event_scan(spark, root), "timed out")
+    return E.event_search(events(spark, root), "timed out")
 
 
 # ------------------------------------------ the same jobs as SQL (DuckDB dialect)

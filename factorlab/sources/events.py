@@ -153,18 +153,34 @@ def event_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 EVENT_RECORD_COLS = ("ts", "level", "event", "run_id", "workspace_dir", "step", "message")
 
 
-def append_events(events: DataFrame, path: str) -> None:
-    """Append eight-field events to ``path`` as JSON lines, one object per event.
+def event_line() -> Column:
+    """An event's columns as one line of JSON with the eight fields in order.
 
-    ``ts`` is written as ISO text ending in ``Z`` (UTC).  ``data`` is JSON object
-    text kept as given (key order included); a missing, null or non-object
-    payload is written as ``{}``.  Files are only ever appended.
+    ``ts`` is written as ISO text ending in ``Z`` (UTC).  ``data`` is JSON object text kept as given (key order
+    included); a missing, null or non-object payload is written as ``{}``.
     """
-    ts_text = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     fields = {c: F.col(c) for c in EVENT_RECORD_COLS}
-    fields["ts"] = ts_text
+    fields["ts"] = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     parsed = F.try_parse_json(F.col("data"))
     data = F.when(F.schema_of_variant(parsed).startswith("OBJECT"), F.col("data")).otherwise(F.lit("{}"))
     parts = [F.concat(F.lit(f'"{c}": '), json_scalar(fields[c])) for c in EVENT_RECORD_COLS]
-    line = F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit(', "data": '), data, F.lit("}"))
-    events.select(line.alias("value")).write.mode("append").text(path)
+    return F.concat(F.lit("{"), F.concat_ws(", ", *parts), F.lit(', "data": '), data, F.lit("}"))
+
+
+def append_events(events: DataFrame, path: str) -> None:
+    """Append eight-field events to ``path`` as JSON lines, one object per event.  Files are only ever appended."""
+    events.select(event_line().alias("value")).write.mode("append").text(path)
+
+
+def write_scan(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse raw lines once and store both results below ``path``: (events, quarantine), read back from there.
+
+    ``path`` is a new folder; its partitions ``valid=true`` and ``valid=false`` are the two tables.
+    """
+    spark = lines.sparkSession
+    parsed = parse_event_lines(lines).withColumn("valid", F.col("reason").isNull())
+    (parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+     .write.partitionBy("valid").parquet(path))
+    stored = spark.read.schema(parsed.schema).parquet(path)
+    return (stored.where("valid").select(*EVENT_COLS),
+            stored.where("NOT valid").select("path", "line_no", "reason", "line"))

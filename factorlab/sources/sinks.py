@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from factorlab.session import path_exists, read_text_file, write_text_file
 
 POINTER = "_CURRENT"
+#: Times in JSON records keep their microseconds.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def new_version() -> str:
@@ -107,6 +109,20 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
     writer.parquet(path)
 
 
+def write_run_records(records: DataFrame, path: str) -> DataFrame:
+    """Store one record per run, as a table below ``path`` and as JSON in each run's archive folder; returns the table.
+
+    A record replaces its run's earlier one; folders of other runs stay as they are.
+    """
+    spark = records.sparkSession
+    records.write.mode("overwrite").parquet(f"{path}/summary")
+    stored = spark.read.schema(records.schema).parquet(f"{path}/summary")
+    (stored.withColumn("run", F.col("run_id")).repartition("run")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run")
+     .json(f"{path}/runs", timestampFormat=JSON_TIME))
+    return stored
+
+
 def json_scalar(c: Column) -> Column:
     """A value as a JSON scalar literal (strings quoted and escaped, NULL as ``null``)."""
     wrapped = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})

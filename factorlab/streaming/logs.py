@@ -115,7 +115,7 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
                                 .withColumn("line_count", (F.col("offset") + within).cast("bigint")))
                     overwrite(event_rows(numbered).withColumn("blk", F.floor(F.col("seq") / F.lit(block))),
                               f"{out_root}/events")
-                    overwrite(block_texts(decoded), f"{out_root}/raw_logs")
+                    overwrite(L.block_texts(decoded), f"{out_root}/raw_logs")
                 finally:
                     decoded.unpersist()
             finally:
@@ -126,17 +126,6 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
     run_to_completion(records_stream.writeStream.foreachBatch(sink), checkpoint)
 
 
-def block_texts(decoded: DataFrame) -> DataFrame:
-    """Console, stdout and stderr text pieces of each (run_id, blk), in ``seq`` order."""
-    def concat_where(cond):
-        return F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.when(cond, F.struct("seq", "text")))), lambda p: p["text"]), "")
-    return decoded.groupBy("run_id", "blk").agg(
-        concat_where(F.lit(True)).alias("console"),
-        concat_where(F.col("stream_name") == "stdout").alias("stdout_text"),
-        concat_where(F.col("stream_name") == "stderr").alias("stderr_text"))
-
-
 def read_raw_logs(spark: SparkSession, out_root: str) -> DataFrame:
     """Each run's console, stdout and stderr texts, joined from their block pieces in order."""
     pieces = spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{out_root}/raw_logs")

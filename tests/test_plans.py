@@ -31,7 +31,7 @@ def test_no_single_partition_step_over_records_or_bars(spark):
     folder = data_dir("sf0.01")
     for df in (runs.log_line_numbers(spark, folder), runs.console_merge(spark, folder),
                runs.failure_tails(spark, folder), research.factor_ic(spark, folder),
-               research.factor_rank_ic(spark, folder), runs.event_scan(spark, folder)):
+               research.factor_rank_ic(spark, folder), runs.events(spark, folder)):
         assert "SinglePartition" not in plan(df)
 
 
@@ -46,7 +46,7 @@ def test_python_only_in_the_json_walk(spark):
     # ranks); the walk must run once, its exchange reused.
     p = final_plan(catalog.catalog_dedup(spark, data_dir("sf0.01")))
     assert len(re.findall(PYTHON_NODES, p)) == 1 and "MapInPandas" in p and "ReusedExchange" in p
-    assert len(re.findall(PYTHON_NODES, final_plan(runs.run_summary(spark, data_dir("sf0.01"))))) == 1
+    assert len(re.findall(PYTHON_NODES, final_plan(runs.summaries(spark, data_dir("sf0.01"))))) == 1
     assert not re.search(PYTHON_NODES, plan(research.factor_sharpe(spark, data_dir("sf0.01"))))
 
 

@@ -137,3 +137,24 @@ def test_manifest_time_forms(spark):
     assert got == {"s0": ("ok", "2026-02-10 09:00:00"), "s1": ("ok", "2026-02-10 09:00:24.500000"),
                    "s2": ("unparsable", None), "s3": ("ok", "2026-02-10 03:30:24"), "s4": ("unparsable", None),
                    "s5": ("unparsable", None), "s6": ("unparsable", None)}
+
+
+def test_latest_publish_copies_the_companion_files(spark, scratch):
+    folder = data_dir("sf0.001")
+    publish.upload_job(spark, folder, scratch)
+    version = json.loads(read_text_file(spark, f"{scratch}/latest/_CURRENT"))
+    files = {r.file: r.value for r in spark.read.text(f"{scratch}/latest/catalog_files/{version['catalog']}", wholetext=True).collect()}
+    assert set(files) == {"discovered_factors.yaml", "candidate_factors.yaml", "factor_manifest.json"}
+    assert json.loads(files["factor_manifest.json"])["factor_count"] == files["candidate_factors.yaml"].count("- name:")
+
+
+def test_failed_preparation_does_not_stop_the_archive(spark, scratch, monkeypatch):
+    from factorlab.plans import prepare, workflow
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+    monkeypatch.setattr(prepare, "prepare_job", fail)
+    report = {r.step: r.status for r in workflow.full_run_job(
+        spark, data_dir("sf0.001"), scratch, f"{scratch}/none", f"{scratch}/local").collect()}
+    assert report["prepare_data"] == report["run"] == "failed"
+    assert report["archive_failed"] == report["upload"] == "ok"
