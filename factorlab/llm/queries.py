@@ -29,14 +29,17 @@ def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     return token_store.read(spark, store, with_ids=False)
 
 
-def piece_digests(docs: DataFrame) -> DataFrame:
-    """Counts and hashes of each document's SentencePiece ids and of the text they decode to."""
+def piece_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Counts and hashes of each document's SentencePiece ids and of the text they decode to.
+
+    ``more`` names further columns of the encoding to return, such as ``ids``.
+    """
     encoded = pieces.encode_documents(docs, token_store.default_tokenizer("piece_bpe_32k.model"))
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("bytes_covered"))
+        F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).cast("long").alias("bytes_covered"), *more)
 
 
 def encoded_pieces(spark: SparkSession, root: str) -> DataFrame:

@@ -16,4 +16,5 @@ def test_stages_keep_columns_and_shrink(spark):
 
 def test_run(spark):
     got = corpus_pipeline.run(spark, data_dir("sf0.001"))
-    assert got.count() > 100 and {"doc_id", "n_tokens", "ids_sha256", "decoded_sha256"} <= set(got.columns)
+    assert got.count() > 100 and {"doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"} <= set(got.columns)
+    assert got.filter("size(ids) <> n_tokens").isEmpty()
