@@ -38,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """SentencePiece digests of the documents."""
-    return queries.piece_digests(docs)
+    """SentencePiece ids of the documents, with digests to check them by."""
+    return queries.piece_digests(docs, "ids")
 
 
 STAGES = [
