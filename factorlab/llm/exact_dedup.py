@@ -18,6 +18,9 @@ SELECT doc_id, min(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS
 FROM hashed WINDOW same_text AS (PARTITION BY text_sha256)
 """
 
+#: A group is large from so many copies on, or from this part of all rows: at most LARGE_GROUPS groups are.
+LARGE_GROUP, LARGE_GROUPS = 1000, 100_000
+
 
 def text_hash(text: Column) -> Column:
     """SHA-256 (hex) of a text with each run of white space as one space; null counts as empty."""
@@ -33,17 +36,22 @@ def repeat_groups(docs: DataFrame) -> DataFrame:
 
     The first pass counts how often each bit of a Bloom filter is set; only rows whose two bits were both
     set more than once can have a copy.  Those are grouped, with partial sums before the shuffle; all
-    others pass straight through as groups of one.
+    others pass straight through as groups of one.  Rows learn their group by a join; large groups, of which
+    there are at most ``LARGE_GROUPS``, are broadcast, so no task gets all copies of a frequent text.
     """
     rows = docs.select("doc_id", text_hash(F.col("text")).alias("text_sha256"),
                        F.monotonically_increasing_id().alias("row")).checkpoint()
-    words = bloom.words_for(rows.count())
+    total = rows.count()
+    words = bloom.words_for(total)
     maybe, single = bloom.split(rows, rows["text_sha256"],
                                 bloom.build(rows, rows["text_sha256"], words, at_least=2), words)
     groups = maybe.groupBy("text_sha256").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
-        F.count(F.lit(1)).alias("group_size"))
-    repeated = maybe.join(groups, "text_sha256").select(
+        F.count(F.lit(1)).alias("group_size")).checkpoint()
+    large = F.col("group_size") > max(LARGE_GROUP, total // LARGE_GROUPS)
+    frequent = F.broadcast(groups.filter(large))
+    others = maybe.join(frequent, "text_sha256", "left_anti").join(groups.filter(~large), "text_sha256")
+    repeated = maybe.join(frequent, "text_sha256").unionByName(others).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256")
     return repeated.unionByName(single.select(

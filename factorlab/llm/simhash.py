@@ -7,7 +7,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlab.llm import bloom
@@ -39,14 +39,14 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (as a signed 64-bit integer) of each row of ``docs`` (doc_id, text)."""
+def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The long columns ``keep`` and the fingerprint (as a signed 64-bit integer) of each row's ``text``."""
     def run(batches):
         for batch in slices(batches):
             found = np.array([fingerprint(t, words) for t in utf8(batch)], "u8").view("i8")
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, keep), pa.array(found)], [*keep, "print"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, print long")
+    return docs.select(*keep, "text").mapInArrow(run, ", ".join(f"{c} long" for c in (*keep, "print")))
 
 
 def _neighbours(radius: int) -> list[int]:
@@ -120,6 +120,15 @@ def near_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return visits.unionByName(homes).groupBy("tile", "portion", "guest").applyInArrow(compare, "a long, b long")
 
 
+def _groups(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """Map each ``print`` of ``marked`` to the smallest ``first`` of its group; ``first`` is a minimum over rows."""
+    classes = marked.groupBy("print").agg(first.alias("first")).checkpoint()
+    roots = components(near_links(classes, radius))
+    rooted = (classes.join(roots, classes["print"] == roots["node"], "left")
+              .select("print", "first", F.coalesce("root", "print").alias("root")))
+    return rooted.join(rooted.groupBy("root").agg(F.min("first").alias("group_first")), "root").select("print", "group_first")
+
+
 def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose fingerprints are linked, directly or through others.
 
@@ -130,16 +139,28 @@ def near_groups(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIU
     Fingerprints that are equal are compared once, so copies cost nothing beyond their own row.
     """
     marked = fingerprints(docs, words).checkpoint()
-    classes = marked.groupBy("print").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = components(near_links(classes, radius))
-    rooted = (classes.join(roots, classes["print"] == roots["node"], "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
-    groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("print", "component_id")
+    groups = _groups(marked, F.min("doc_id"), radius).withColumnRenamed("group_first", "component_id")
     return marked.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_repeats(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest doc_id; all columns stay as they are."""
-    dropped = near_groups(docs, **options).filter("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    return bloom.without(docs, "doc_id", dropped)
+def drop_near_repeats(docs: DataFrame, words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """``docs`` with one row of each group, that with the smallest doc_id; all columns stay as they are.
+
+    Rows are told apart by doc_id and text, so a row without an id, or with the id of another text, stays or goes by
+    its own text.  Of rows that repeat both, one stays at most.  An empty table gives an empty table.
+    """
+    keyed = docs.withColumn("near_repeat_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"))
+    marked = fingerprints(keyed, words, ("doc_id", "near_repeat_key")).checkpoint()
+    groups = _groups(marked, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "near_repeat_key")), radius)
+    # Keys of rows that go, and of those that stay once though they occur more often.
+    changed = (marked.join(groups, "print").groupBy("near_repeat_key")
+               .agg(F.count(F.lit(1)).alias("rows"), F.max(F.col("near_repeat_key") == F.col("group_first.near_repeat_key")).alias("stays"))
+               .filter("rows > 1 OR NOT stays").checkpoint())
+    size = bloom.words_for(changed.count())
+    maybe, rest = bloom.split(keyed, keyed["near_repeat_key"], bloom.build(changed, changed["near_repeat_key"], size), size)
+    once = F.row_number().over(Window.partitionBy("near_repeat_key").orderBy("near_repeat_key"))
+    kept = (maybe.join(changed.filter("NOT stays"), "near_repeat_key", "left_anti")
+            .withColumn("place in group", once).filter(F.col("place in group") == 1))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return rest.select(*columns).unionAll(kept.select(*columns))

@@ -34,7 +34,8 @@ def test_odd_rows(spark):
     assert exact_dedup.repeat_groups(docs.limit(0)).count() == exact_dedup.drop_repeats(docs.limit(0)).count() == 0
 
 
-def test_hot_group(spark):
+def test_hot_group(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUP", 100)
     rng = random.Random(3)
     rows = [(i, "same" if rng.random() < 0.4 else f"t{rng.randrange(3000)}") for i in range(4000)]
     want = defaultdict(list)

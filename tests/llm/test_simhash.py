@@ -82,6 +82,17 @@ def test_odd_rows(spark):
     assert simhash.near_groups(docs.limit(0)).count() == simhash.drop_near_repeats(docs.limit(0)).count() == 0
 
 
+def test_rows_go_by_their_own_text(spark):
+    near = " ".join(f"w{k}" for k in range(4000))
+    rows = [(1, near), (5, near + " end"), (5, "alone here"), (None, "no id"), (None, "no id"), (None, near), (7, "twice"), (7, "twice"), (None, None)]
+    docs = documents(spark, rows)
+    prints = {r.text: simhash.fingerprint((r.text or "").encode()) for r in docs.collect()}
+    assert (prints[near] ^ prints[near + " end"]).bit_count() <= 2
+    left = simhash.drop_near_repeats(docs)
+    assert left.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text or "") for r in left.collect())) == [(0, ""), (0, "no id"), (1, near), (5, "alone here"), (7, "twice")]
+
+
 def test_components_of_a_long_path(spark):
     nodes = list(range(300))
     random.Random(1).shuffle(nodes)
