@@ -8,9 +8,11 @@ from factorlab.operators import catalog as C
 from factorlab.operators import events as E
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
+from factorlab.operators import triage as T
+from factorlab.operators.archive import archive_gaps
 from factorlab.plans.catalog import catalog_rows, registry
 from factorlab.operators import logfiles as LF
-from factorlab.session import work_dir
+from factorlab.session import checkpoint_root, work_dir
 from factorlab.sources.events import event_scan as scan_events, parse_event_lines, write_scan
 from factorlab.sources.sinks import write_run_records
 from factorlab.sources.tables import read_table
@@ -121,6 +123,20 @@ def event_search(spark: SparkSession, root: str) -> DataFrame:
     return E.event_search(events(spark, root), "timed out")
 
 
+def run_stalls(spark: SparkSession, root: str) -> DataFrame:
+    """Silences of two minutes or more, the usual trace of a hanging model request."""
+    records = read_table(spark, root, "log_records")
+    return T.run_stalls(records.filter(records["stream_name"].isin(*L.STREAMS)), registry(spark, root))
+
+
+def run_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Triage report over all runs."""
+    checkpoint_root(spark)
+    parsed, runs = parse_event_lines(read_table(spark, root, "event_lines"), dedup=False), registry(spark, root)
+    return T.run_diagnosis(runs, counts(spark, root), L.log_counts(valid(spark, root)), stderr_lines(spark, root),
+                           parsed.filter(parsed["reason"].isNull()), archive_gaps(runs, read_table(spark, root, "run_files")))
+
+
 # ------------------------------------------ the same jobs as SQL (DuckDB dialect)
 
 RUN_REGISTRY_LATEST_SQL = f"WITH {REGISTRY_CTE} SELECT * FROM registry"
@@ -176,3 +192,11 @@ WHERE contains(lower(coalesce(message, '')), 'timed out')
    OR (json_type(data, '$.line') = 'VARCHAR' AND contains(lower(json_extract_string(data, '$.line')), 'timed out'))
    OR (json_type(data, '$.preview') = 'VARCHAR'
        AND contains(lower(json_extract_string(data, '$.preview')), 'timed out'))"""
+
+RUN_STALLS_SQL = f"""WITH {REGISTRY_CTE}, {VALID_RECORDS_CTE},
+following AS (SELECT run_id, seq, step, ts AS silent_from, lead(ts) OVER (PARTITION BY run_id ORDER BY ts, seq) AS resumed_at
+              FROM valid)
+SELECT run_id, seq, step, silent_from, resumed_at, (epoch_us(resumed_at) - epoch_us(silent_from)) / 1e6 AS silent_seconds
+FROM following
+WHERE epoch_us(resumed_at) - epoch_us(silent_from) >= 120000000
+   OR (resumed_at IS NULL AND run_id IN (SELECT run_id FROM registry WHERE end_time IS NULL))"""

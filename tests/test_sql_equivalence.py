@@ -47,6 +47,7 @@ CASES = {
     "event_scan": (runs.event_scan, runs.EVENT_SCAN_SQL),
     "step_timeline": (runs.step_timeline, runs.STEP_TIMELINE_SQL),
     "capture_reconcile": (runs.capture_reconcile, runs.CAPTURE_RECONCILE_SQL),
+    "run_stalls": (runs.run_stalls, runs.RUN_STALLS_SQL),
     "event_search": (runs.event_search, runs.EVENT_SEARCH_SQL),
     "artifact_index": (archive.artifact_index, archive.ARTIFACT_INDEX_SQL),
     "archive_gaps": (archive.archive_gaps, archive.ARCHIVE_GAPS_SQL),
