@@ -11,8 +11,11 @@ from factorlab.operators import formulas
 from factorlab.operators.model import return_model_train as train_return_model
 from factorlab.operators import redundancy
 from factorlab.operators import scoring as S
-from factorlab.plans.catalog import catalog_rows
+from factorlab.operators import signals
+from factorlab.operators.catalog import catalog_dedup
+from factorlab.plans.catalog import catalog_rows, factor_candidates, registry
 from factorlab.plans.panel import clean, history
+from factorlab.session import checkpoint_root
 from factorlab.sources.tables import read_table
 from factorlab.plans.sql_common import CLEAN_BARS_CTE, FACTORS_CTE, HISTORY_CTE
 
@@ -151,6 +154,34 @@ def factor_value_quantiles_exact(spark: SparkSession, root: str) -> DataFrame:
     return S.factor_value_quantiles_exact(FV.factor_values(clean(spark, root)))
 
 
+def catalog_live_ic(spark: SparkSession, root: str) -> DataFrame:
+    """Did each discovered formula go on predicting returns after the day it was found?"""
+    checkpoint_root(spark)
+    candidates = factor_candidates(spark, root).checkpoint()
+    found = signals.discoveries(candidates, read_table(spark, root, "workspace_files"))
+    return signals.catalog_live_ic(catalog_dedup(candidates), found, clean(spark, root))
+
+
+def combined_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Daily score of each instrument from all discovered formulas."""
+    return signals.combined_signal(catalog_rows(spark, root), clean(spark, root))
+
+
+def catalog_novelty(spark: SparkSession, root: str) -> DataFrame:
+    """What discovered formulas add to the standard factors."""
+    return signals.catalog_novelty(catalog_rows(spark, root), clean(spark, root))
+
+
+def mining_yield(spark: SparkSession, root: str) -> DataFrame:
+    """New and strong signals by chat model and iteration setting."""
+    checkpoint_root(spark)
+    candidates, panel = factor_candidates(spark, root).checkpoint(), clean(spark, root)
+    rows = catalog_dedup(candidates).select("run_id", "expression").checkpoint()
+    found = signals.discoveries(candidates, read_table(spark, root, "workspace_files"))
+    return signals.mining_yield(registry(spark, root), found, redundancy.catalog_redundancy(rows, panel),
+                                formulas.catalog_score(rows, panel))
+
+
 def return_model_train(spark: SparkSession, root: str) -> DataFrame:
     """Linear model of next-bar return on the standard factors; out-of-sample IC after a 70% date split."""
     return train_return_model(clean(spark, root))
