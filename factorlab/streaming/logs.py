@@ -11,7 +11,9 @@ from factorlab.session import path_exists
 from factorlab.streaming.common import latest_per_key, run_to_completion, write_batch
 
 RECORD_SCHEMA = ("run_id string, seq bigint, ts timestamp, step string, stream_name string, is_chunk boolean, "
-                 "payload binary, blk bigint")
+                 "payload binary, bucket bigint, blk bigint")
+#: Groups of runs that are stored together, so that the number of folders doesn't grow with the runs.
+BUCKETS = 64
 TOTALS_SCHEMA = "run_id string, stream_name string, blk bigint, total bigint"
 RAW_LOG_SCHEMA = "run_id string, blk bigint, console string, stdout_text string, stderr_text string"
 COUNTS_SCHEMA = "run_id string, stdout_line_count bigint, stderr_line_count bigint, stderr_nonempty boolean"
@@ -62,64 +64,72 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
                       block: int = L.SEQ_BLOCK) -> None:
     """Turn captured records into events and raw per-run text logs as they arrive.
 
-    Each batch: records of unknown streams go to the quarantine; new valid
-    records (by (run_id, seq)) are appended to the record table, partitioned by
-    run and ``seq`` block.  Then, per run, only the blocks from the earliest new
-    record onwards are recomputed: their line-count totals, their events (line
-    numbers continue from the totals of earlier blocks) and their raw text
-    pieces replace those blocks' partitions.  Records that arrive late or twice
-    still get line counts in ``seq`` order, and a run that keeps growing costs
-    only its newest blocks per batch.
+    The record table, the events and the raw texts are partitioned by a hash of
+    the run and by ``seq`` block.  Each batch: records of unknown streams go to
+    the quarantine; new valid records (by (run_id, seq)) are appended to the
+    record table.  Then, in each group of runs with new records, only the blocks
+    from the earliest new record onwards are recomputed: their line-count totals
+    are written anew under the batch's id, and their events (line numbers
+    continue from the totals of earlier blocks) and their raw text pieces
+    replace those blocks' partitions.  Records that arrive late or twice still
+    get line counts in ``seq`` order, and runs that keep growing cost only the
+    newest blocks of their groups per batch.
     """
     rec_path, tot_path = f"{out_root}/records", f"{out_root}/block_totals"
+    blocks = ("bucket", "blk")
+
+    def placed(df: DataFrame) -> DataFrame:
+        """Rows by partition: small ones share a task and a large one is split over several."""
+        return (df.withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)))
+                .hint("rebalance", *map(F.col, blocks)))
 
     def overwrite(df: DataFrame, path: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "blk").parquet(path))
+        (placed(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*blocks).parquet(path))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
             write_batch(L.invalid_records(batch), f"{out_root}/quarantine", batch_id)
-            valid = (batch.where(F.col("stream_name").isin(*L.STREAMS)).dropDuplicates(["run_id", "seq"])
-                     .withColumn("blk", F.floor(F.col("seq") / F.lit(block))))
-            if valid.isEmpty():
+            arrived = (batch.where(F.col("stream_name").isin(*L.STREAMS))
+                       .withColumn("blk", F.floor(F.col("seq") / F.lit(block))))
+            # Affected blocks come from the batch itself, never from the records new to the table:
+            # after the append none would be new.  There is at most one row for each bucket.
+            start = {r["bucket"]: r["from_blk"] for r in
+                     arrived.groupBy(F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).alias("bucket"))
+                     .agg(F.min("blk").alias("from_blk")).collect()}
+            if not start:
                 return
-            fresh = valid
+
+            def stored() -> DataFrame:
+                return spark.read.schema(RECORD_SCHEMA).parquet(rec_path).where(F.col("bucket").isin(*start))
+
+            fresh = arrived.dropDuplicates(["run_id", "seq"])
             if path_exists(spark, rec_path):
-                known = spark.read.schema(RECORD_SCHEMA).parquet(rec_path).select("run_id", "seq")
-                fresh = valid.join(known, ["run_id", "seq"], "left_anti")
-            fresh.write.mode("append").partitionBy("run_id", "blk").parquet(rec_path)
-            # Affected blocks come from the batch itself, never from ``fresh``: re-evaluated
-            # after the append, the anti-join would find its own rows and come back empty.
-            start = valid.groupBy("run_id").agg(F.min("blk").alias("from_blk")).persist()
+                fresh = fresh.join(stored().select("run_id", "seq"), ["run_id", "seq"], "left_anti")
+            placed(fresh).write.mode("append").partitionBy(*blocks).parquet(rec_path)
+            first = spark.createDataFrame(list(start.items()), "bucket bigint, from_blk bigint")
+            recs = (stored().join(F.broadcast(first), "bucket").where(F.col("blk") >= F.col("from_blk"))
+                    .drop("bucket", "from_blk").dropDuplicates(["run_id", "seq"]))
+            decoded = (recs.withColumn("text", decode_utf8("payload"))
+                       .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text")))).persist()
             try:
-                recs = (spark.read.schema(RECORD_SCHEMA).parquet(rec_path).join(start, "run_id")
-                        .where(F.col("blk") >= F.col("from_blk")).drop("from_blk")
-                        .dropDuplicates(["run_id", "seq"]))
-                decoded = (recs.withColumn("text", decode_utf8("payload"))
-                           .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text")))).persist()
-                try:
-                    totals = decoded.groupBy("run_id", "stream_name", "blk").agg(F.sum("increment").alias("total"))
-                    overwrite(totals, tot_path)
-                    spark.catalog.refreshByPath(tot_path)
-                    all_totals = (spark.read.schema(TOTALS_SCHEMA).parquet(tot_path)
-                                  .join(start.select("run_id"), "run_id", "left_semi"))
-                    offsets = all_totals.withColumn("offset", F.coalesce(F.sum("total").over(
-                        Window.partitionBy("run_id", "stream_name").orderBy("blk")
-                        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                    within = F.sum("increment").over(Window.partitionBy("run_id", "stream_name", "blk").orderBy("seq"))
-                    numbered = (decoded.join(offsets.select("run_id", "stream_name", "blk", "offset"),
-                                             ["run_id", "stream_name", "blk"])
-                                .withColumn("line_count", (F.col("offset") + within).cast("bigint")))
-                    overwrite(event_rows(numbered).withColumn("blk", F.floor(F.col("seq") / F.lit(block))),
-                              f"{out_root}/events")
-                    overwrite(L.block_texts(decoded), f"{out_root}/raw_logs")
-                finally:
-                    decoded.unpersist()
+                totals = decoded.groupBy("run_id", "stream_name", "blk").agg(F.sum("increment").alias("total"))
+                write_batch(totals, tot_path, batch_id)
+                all_totals = latest_per_key(spark, tot_path, ["run_id", "stream_name", "blk"], TOTALS_SCHEMA)
+                offsets = all_totals.withColumn("offset", F.coalesce(F.sum("total").over(
+                    Window.partitionBy("run_id", "stream_name").orderBy("blk")
+                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                within = F.sum("increment").over(Window.partitionBy("run_id", "stream_name", "blk").orderBy("seq"))
+                numbered = (decoded.join(offsets.select("run_id", "stream_name", "blk", "offset"),
+                                         ["run_id", "stream_name", "blk"])
+                            .withColumn("line_count", (F.col("offset") + within).cast("bigint")))
+                overwrite(event_rows(numbered).withColumn("blk", F.floor(F.col("seq") / F.lit(block))),
+                          f"{out_root}/events")
+                overwrite(L.block_texts(decoded), f"{out_root}/raw_logs")
             finally:
-                start.unpersist()
+                decoded.unpersist()
         finally:
             batch.unpersist()
 
