@@ -12,13 +12,15 @@ from factorlab.operators import archive as A
 from factorlab.operators import catalog as C
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
-from factorlab.session import path_exists, read_text_file, work_dir, write_text_file
-from factorlab.sources.sinks import append_new, fingerprint, new_version, render_factor_list
+from factorlab.session import checkpoint_root, path_exists, read_text_file, work_dir, write_text_file
+from factorlab.sources.sinks import append_new, fingerprint, new_version, render_factor_list, replace_partitions
 from factorlab.sources.tables import read_table
 
 LEGACY_FILE = "discovered_factors.yaml"
 CANDIDATE_FILE = "candidate_factors.yaml"
 MANIFEST_FILE = "factor_manifest.json"
+#: Factors of one run that share a file of the catalog table.
+ROWS_IN_FILE = 100_000
 ARCHIVE_SCHEMA = "run_id string, name string, archive_path string, size_bytes bigint"
 
 
@@ -59,16 +61,18 @@ def harvest_job(spark: SparkSession, files: DataFrame, launches: DataFrame, out_
         # Stamp each run's manifest with the latest change to its workspace, so the
         # same input always publishes the same files.
         generated_at = F.col("__generated_at")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run_id").parquet(f"{out_root}/catalog")
-    catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{out_root}/catalog")
-    manifest = C.catalog_manifest(catalog_rows, R.registry_latest(launches), generated_at, generator,
+    # The files are made from the stored rows, not from the table, which has a folder for each run.
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
+    # Writing many small files takes time, not bytes, so the number of tasks is fixed: adaptive execution would merge them.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_partitions(rows.repartition(tasks, "run_id", F.floor(F.col("position") / ROWS_IN_FILE)), f"{out_root}/catalog", ["run_id"])
+    manifest = C.catalog_manifest(rows, R.registry_latest(launches), generated_at, generator,
                                   stamps=files.groupBy("run_id").agg(F.max("modified_at").alias("__generated_at")))
-    (catalog_files(catalog_rows, manifest)
-     .repartition("run_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "file").text(f"{out_root}/files"))
-    return catalog_rows.select(*schemas.CATALOG.fieldNames())
+    # Dealt out by the hash, because Spark drops a repartition by a column that the rows are partitioned by already.
+    replace_partitions(catalog_files(rows, manifest).repartition(tasks, F.xxhash64("run_id")), f"{out_root}/files",
+                       ["run_id", "file"], "text")
+    return spark.read.schema(schemas.CATALOG).parquet(f"{out_root}/catalog").select(*schemas.CATALOG.fieldNames())
 
 
 def copy_run_file(spark: SparkSession, files_root: str, run_id: str, file: str, target: str) -> bool:
@@ -145,7 +149,9 @@ def _latest_catalog(spark: SparkSession, latest_root: str, pointer: dict) -> Dat
 
 def refresh_latest(spark: SparkSession, root: str, registry: DataFrame, catalog_root: str, latest_root: str) -> DataFrame:
     """Refresh the latest pointers from the harvest stored at ``catalog_root``, its factor files and manifest included."""
-    catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_root}/catalog")
+    # The table has a folder for each run, so it is read once.
+    checkpoint_root(spark)
+    catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_root}/catalog").checkpoint()
     counts = C.factor_counts(catalog_rows)
     summary = R.run_summary(registry, counts, L.log_counts(L.valid_records(read_table(spark, root, "log_records"))))
     return latest_job(spark, summary, catalog_rows, R.latest_run(registry, counts), latest_root, f"{catalog_root}/files")

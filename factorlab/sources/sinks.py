@@ -103,12 +103,27 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
         # Keys may hold NULLs (e.g. an unfinished run's end time), so they match null-safely.
         cond = [df[k].eqNullSafe(existing[f"__k_{k}"]) for k in keys]
         fresh = df.join(existing, cond, "left_anti")
-    writer = fresh.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of a partition are gathered first, or each task would add a file to each partition.
+        writer = fresh.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by)
+    else:
+        writer = fresh.write.mode("append")
     writer.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by, fmt: str = "parquet") -> None:
+    """Write ``df`` to the table at ``path``, replacing the partitions that it has rows for and no others.
+
+    Callers gather the rows of a partition in few tasks, or each task adds a file to each partition.  A new table has
+    nothing to replace, so its partitions are put in place together instead of one at a time.
+    """
+    if path_exists(df.sparkSession, path):
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = df.write.mode("errorifexists")
+    writer.partitionBy(*partition_by).format(fmt).save(path)
+
+
 def write_run_records(records: DataFrame, path: str) -> DataFrame:
     """Store one record per run, as a table below ``path`` and as JSON in each run's archive folder; returns the table.
 

@@ -158,3 +158,25 @@ def test_failed_preparation_does_not_stop_the_archive(spark, scratch, monkeypatc
         spark, data_dir("sf0.001"), scratch, f"{scratch}/none", f"{scratch}/local").collect()}
     assert report["prepare_data"] == report["run"] == "failed"
     assert report["archive_failed"] == report["upload"] == "ok"
+
+
+def count_files(folder, ending):
+    import os
+    return sum(name.endswith(ending) for _, _, names in os.walk(folder) for name in names)
+
+
+def test_harvest_writes_each_run_in_one_task(spark, scratch):
+    """However many tasks find a run's factors, its catalog is one file."""
+    files = spark.range(60).selectExpr(
+        "concat('/w/', id % 6, '/', id, '.json') AS path", "concat('run-', id % 6) AS run_id", "1L AS length",
+        "timestamp'2026-01-01 00:00:00' AS modified_at",
+        """CAST(concat('{"name": "f', id, '", "expression": "$close"}') AS BINARY) AS content""")
+    launches = read_table(spark, data_dir("sf0.001"), "run_launches").limit(0)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = publish.harvest_job(spark, files, launches, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r.run_id, r.position) for r in rows) == [(f"run-{r}", k) for r in range(6) for k in range(1, 11)]
+    assert count_files(f"{scratch}/catalog", ".parquet") == 6
+    assert count_files(f"{scratch}/files", ".txt") == 18
