@@ -25,11 +25,11 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replayed batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .partitionBy("batch_id", *partition_by).parquet(path))
 
 
 def latest_per_key(spark: SparkSession, path: str, keys, schema: str) -> DataFrame:

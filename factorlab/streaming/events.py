@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlab.operators.events import lifecycle
 from factorlab.session import path_exists
-from factorlab.sources.events import EVENT_COLS, parse_event_lines
+from factorlab.sources.events import parse_event_lines
 from factorlab.streaming.common import latest_per_key, run_to_completion, write_batch
 
 EVENT_SCHEMA = ("path string, line_no bigint, ts timestamp, level string, event string, run_id string, "
@@ -20,40 +20,38 @@ TIMELINE_SCHEMA = ("run_id string, step string, started_at timestamp, ended_at t
 def event_ingest(lines_stream: DataFrame, out_root: str, checkpoint: str) -> None:
     """Parse event lines as they arrive into the events table and the quarantine.
 
-    Each batch's parsed rows and quarantined lines are written under its batch
-    id.  A line delivered again is written again (copies parse alike); the
-    readers keep each (path, line_no) once, so the stream holds no per-line
-    state however many lines it has seen.
+    Each batch is parsed and written once, under its batch id: the partitions
+    ``valid=true`` are the events and ``valid=false`` the quarantined lines.  No
+    batch is kept in memory, so a task holds no more than it reads at a time.  A
+    line delivered again is written again (copies parse alike); the readers keep
+    each (path, line_no) once, so the stream holds no per-line state however
+    many lines it has seen.
     """
-    parsed = parse_event_lines(lines_stream, dedup=False)
+    valid = F.col("reason").isNull()
+    parsed = (parse_event_lines(lines_stream, dedup=False)
+              .withColumn("valid", valid).withColumn("line", F.when(~valid, F.col("line"))))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(batch.where(F.col("reason").isNull()).select(*EVENT_COLS), f"{out_root}/events", batch_id)
-            write_batch(batch.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "line"),
-                        f"{out_root}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch, f"{out_root}/lines", batch_id, ["valid"])
 
     run_to_completion(parsed.writeStream.foreachBatch(sink), checkpoint)
 
 
-def read_events(spark: SparkSession, out_root: str) -> DataFrame:
-    path = f"{out_root}/events"
+def _read_lines(spark: SparkSession, out_root: str, valid: bool, schema: str) -> DataFrame:
+    path = f"{out_root}/lines"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], EVENT_SCHEMA)
+        return spark.createDataFrame([], schema)
     # Copies from repeated deliveries collapse in a map-side combined aggregate.
-    return (spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(path).select(*EVENT_COLS)
-            .dropDuplicates(["path", "line_no"]))
+    return (spark.read.schema(schema + ", batch_id bigint, valid boolean").parquet(path).where(F.col("valid") == valid)
+            .drop("batch_id", "valid").dropDuplicates(["path", "line_no"]))
+
+
+def read_events(spark: SparkSession, out_root: str) -> DataFrame:
+    return _read_lines(spark, out_root, True, EVENT_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, out_root: str) -> DataFrame:
-    path = f"{out_root}/quarantine"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return (spark.read.schema(QUARANTINE_SCHEMA + ", batch_id bigint").parquet(path)
-            .select("path", "line_no", "reason", "line").dropDuplicates(["path", "line_no"]))
+    return _read_lines(spark, out_root, False, QUARANTINE_SCHEMA)
 
 
 def step_timeline_stream(lines_stream: DataFrame, out_root: str, checkpoint: str) -> None:
