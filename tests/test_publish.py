@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from factorlab.operators import archive as A
 from factorlab.operators import runs as R
 from factorlab.operators.snapshots import manifest_times, snapshot_freshness
 from factorlab.plans import publish, sync
@@ -180,3 +181,15 @@ def test_harvest_writes_each_run_in_one_task(spark, scratch):
     assert sorted((r.run_id, r.position) for r in rows) == [(f"run-{r}", k) for r in range(6) for k in range(1, 11)]
     assert count_files(f"{scratch}/catalog", ".parquet") == 6
     assert count_files(f"{scratch}/files", ".txt") == 18
+
+
+def test_archive_writes_each_run_in_one_task(spark, scratch):
+    files = spark.createDataFrame([(f"run-{r}", name, 1) for r in range(6) for name in A.ARCHIVE_ALLOWLIST],
+                                  "run_id string, name string, size_bytes long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = publish.archive_job(spark, files, f"{scratch}/archive").count()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows == 6 * len(A.ARCHIVE_ALLOWLIST)
+    assert count_files(f"{scratch}/archive", ".parquet") == 6
