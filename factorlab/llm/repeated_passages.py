@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorlab.llm import bloom
 from factorlab.llm.batches import slices
 from factorlab.session import work_dir
 
@@ -240,6 +241,17 @@ def _cut(keyed: DataFrame, marks: DataFrame, shortest: int) -> DataFrame:
     return keyed.join(lists, ["doc", "twin"]).mapInArrow(run, f"anchor long, {_DOC}, at int, text binary")
 
 
+def crowded_pieces(keyed: DataFrame, marks: DataFrame, shortest: int) -> DataFrame:
+    """The text of each stretch of ``marks``: (doc, twin, at, text).
+
+    Few documents hold crowded anchors.  A Bloom filter keeps most other texts out of the shuffle.
+    """
+    holders = marks.select("doc").distinct()
+    words = bloom.words_for(holders.count())
+    maybe, _ = bloom.split(keyed, keyed["doc"], bloom.build(holders, holders["doc"], words), words)
+    return _cut(maybe, marks, shortest).select("doc", "twin", "at", "text")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Texts as bytes with their documents' place in the order: a null doc_id is the last, equal ones are told apart by text."""
     text = F.coalesce("text", F.lit("")).cast("binary")
@@ -271,7 +283,7 @@ def repeated_strings(docs: DataFrame, shortest: int = SHORTEST) -> DataFrame:
                      .mapInArrow(_compare(shortest), f"{_DOC}, at int, strings int"))
         if last:
             break
-        pieces = _cut(keyed, opened.join(F.broadcast(crowded), "anchor"), shortest).select("doc", "twin", "at", "text")
+        pieces = crowded_pieces(keyed, opened.join(F.broadcast(crowded), "anchor"), shortest)
     everything = found[0]
     for more in found[1:]:
         everything = everything.unionAll(more)

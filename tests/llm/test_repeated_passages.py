@@ -75,3 +75,18 @@ def test_previous_factors():
     want = [max([next((k for k in range(6) if text[i + k] != text[j + k]), 6) for j in range(i)], default=0)
             for i in range(len(suffixes))]
     assert P.previous_factors(suffixes, np.arange(len(suffixes))).tolist() == want
+
+
+def test_only_texts_with_crowded_anchors_are_moved(spark, monkeypatch):
+    rows = [(i, f"{i:03d}" * 50) for i in range(400)]
+    moved, cut = [], P._cut
+
+    def counted(keyed, *rest):
+        moved.append(keyed.count())
+        return cut(keyed, *rest)
+    monkeypatch.setattr(P, "_cut", counted)
+    keyed = P._keyed(documents(spark, rows))
+    marks = keyed.filter("doc in (7, 300)").selectExpr("doc", "twin", "5L AS anchor", "1 AS at", "2 AS strings")
+    found = {(r.doc, r.at, bytes(r.text).decode()) for r in P.crowded_pieces(keyed, marks, 100).collect()}
+    assert found == {(i, 1, rows[i][1][1:102]) for i in (7, 300)}
+    assert 2 <= moved[0] < 40
