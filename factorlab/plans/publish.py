@@ -13,7 +13,7 @@ from factorlab.operators import catalog as C
 from factorlab.operators import logs as L
 from factorlab.operators import runs as R
 from factorlab.session import checkpoint_root, path_exists, read_text_file, work_dir, write_text_file
-from factorlab.sources.sinks import append_new, fingerprint, new_version, render_factor_list, replace_partitions
+from factorlab.sources.sinks import append_new, deal_out, fingerprint, new_version, render_factor_list, replace_partitions
 from factorlab.sources.tables import read_table
 
 LEGACY_FILE = "discovered_factors.yaml"
@@ -56,23 +56,37 @@ def harvest_job(spark: SparkSession, files: DataFrame, launches: DataFrame, out_
     run's workspace files, so re-running on the same input rewrites identical
     files.  Returns the catalog.
     """
+    return _harvest(spark, files, launches, out_root, generated_at, generator)[0]
+
+
+def _harvest(spark: SparkSession, files: DataFrame, launches: DataFrame, out_root: str, generated_at=None,
+             generator: str = "factor-miner") -> tuple[DataFrame, DataFrame]:
+    """The work of ``harvest_job``: returns the catalog and the text of each file that was written (run_id, file, content)."""
     rows = C.catalog(files)
     if generated_at is None:
         # Stamp each run's manifest with the latest change to its workspace, so the
         # same input always publishes the same files.
         generated_at = F.col("__generated_at")
-    # The files are made from the stored rows, not from the table, which has a folder for each run.
+    # What is returned and the files are made from the stored rows, not from the table, which has a folder for each run.
     checkpoint_root(spark)
-    rows = rows.checkpoint()
-    # Writing many small files takes time, not bytes, so the number of tasks is fixed: adaptive execution would merge them.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    replace_partitions(rows.repartition(tasks, "run_id", F.floor(F.col("position") / ROWS_IN_FILE)), f"{out_root}/catalog", ["run_id"])
+    rows = rows.select(*schemas.CATALOG.fieldNames()).checkpoint()
+    table = f"{out_root}/catalog"
+    added = path_exists(spark, table)
+    replace_partitions(deal_out(rows, "run_id", F.floor(F.col("position") / ROWS_IN_FILE)), table, ["run_id"])
     manifest = C.catalog_manifest(rows, R.registry_latest(launches), generated_at, generator,
                                   stamps=files.groupBy("run_id").agg(F.max("modified_at").alias("__generated_at")))
+    texts = catalog_files(rows, manifest).checkpoint()
     # Dealt out by the hash, because Spark drops a repartition by a column that the rows are partitioned by already.
-    replace_partitions(catalog_files(rows, manifest).repartition(tasks, F.xxhash64("run_id")), f"{out_root}/files",
-                       ["run_id", "file"], "text")
-    return spark.read.schema(schemas.CATALOG).parquet(f"{out_root}/catalog").select(*schemas.CATALOG.fieldNames())
+    replace_partitions(deal_out(texts, F.xxhash64("run_id")), f"{out_root}/files", ["run_id", "file"], "text")
+    # A table that was there before may hold other runs, too.
+    return stored_catalog(spark, out_root) if added else rows, texts
+
+
+def stored_catalog(spark: SparkSession, catalog_root: str) -> DataFrame:
+    """The catalog of all runs harvested to ``catalog_root``; its many folders are read once."""
+    checkpoint_root(spark)
+    stored = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_root}/catalog")
+    return stored.select(*schemas.CATALOG.fieldNames()).checkpoint()
 
 
 def copy_run_file(spark: SparkSession, files_root: str, run_id: str, file: str, target: str) -> bool:
@@ -88,13 +102,18 @@ def copy_run_file(spark: SparkSession, files_root: str, run_id: str, file: str,
 
 
 def archive_job(spark: SparkSession, run_files: DataFrame, archive_root: str) -> DataFrame:
-    """Add allow-listed files not archived before to the per-run archive; never rewrite one."""
-    listed = A.archivable(run_files.where(F.col("run_id").isNotNull()))
-    append_new(listed, archive_root, ["run_id", "name"], partition_by=("run_id",))
+    """Add allow-listed files not archived before to the per-run archive; never rewrite one.  Returns the archive."""
+    add_to_archive(run_files, archive_root)
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_root).select("run_id", "name", "archive_path",
                                                                           "size_bytes")
 
 
+def add_to_archive(run_files: DataFrame, archive_root: str) -> None:
+    """The work of ``archive_job``, without reading the archive's many folders back."""
+    listed = A.archivable(run_files.where(F.col("run_id").isNotNull()))
+    append_new(listed, archive_root, ["run_id", "name"], partition_by=("run_id",))
+
+
 def latest_job(spark: SparkSession, summary: DataFrame, catalog_rows: DataFrame, picks: DataFrame,
                latest_root: str, files_root: str | None = None) -> DataFrame:
     """Overwrite the latest run summary and latest factor catalog, pointer last.
@@ -147,34 +166,35 @@ def _latest_catalog(spark: SparkSession, latest_root: str, pointer: dict) -> Dat
 
 
 
-def refresh_latest(spark: SparkSession, root: str, registry: DataFrame, catalog_root: str, latest_root: str) -> DataFrame:
-    """Refresh the latest pointers from the harvest stored at ``catalog_root``, its factor files and manifest included."""
-    # The table has a folder for each run, so it is read once.
-    checkpoint_root(spark)
-    catalog_rows = spark.read.schema(schemas.CATALOG).parquet(f"{catalog_root}/catalog").checkpoint()
+def refresh_latest(spark: SparkSession, root: str, registry: DataFrame, catalog_rows: DataFrame, catalog_root: str,
+                   latest_root: str) -> DataFrame:
+    """Refresh the latest pointers from the harvested ``catalog_rows``, with the factor files and manifest at ``catalog_root``."""
     counts = C.factor_counts(catalog_rows)
     summary = R.run_summary(registry, counts, L.log_counts(L.valid_records(read_table(spark, root, "log_records"))))
     return latest_job(spark, summary, catalog_rows, R.latest_run(registry, counts), latest_root, f"{catalog_root}/files")
 
 
-def upload_job(spark: SparkSession, root: str, out_root: str, catalog_root: str | None = None) -> DataFrame:
+def upload_job(spark: SparkSession, root: str, out_root: str, catalog_root: str | None = None,
+               catalog_rows: DataFrame | None = None) -> DataFrame:
     """Archive every run, tally transfers, check gaps and refresh the latest pointers.
 
     Side outputs land under ``out_root``; the result is the artifact index of all runs after the job.  Without a
-    harvest at ``catalog_root`` the workspaces are harvested first, once.  Re-running on unchanged input changes no
-    output.
+    harvest at ``catalog_root`` the workspaces are harvested first, once; ``catalog_rows`` is what that harvest returned,
+    if it is at hand.  Re-running on unchanged input changes no output.
     """
     launches = read_table(spark, root, "run_launches")
     run_files = read_table(spark, root, "run_files")
     uploads = read_table(spark, root, "uploads")
     registry = R.registry_latest(launches)
-    archive_job(spark, run_files, f"{out_root}/archive")
+    add_to_archive(run_files, f"{out_root}/archive")
     A.transfer_tally(uploads).write.mode("overwrite").parquet(f"{out_root}/transfer_tally")
     A.archive_gaps(registry, run_files).write.mode("overwrite").parquet(f"{out_root}/archive_gaps")
     if catalog_root is None:
         catalog_root = f"{out_root}/catalog"
-        harvest_job(spark, read_table(spark, root, "workspace_files"), launches, catalog_root)
-    refresh_latest(spark, root, registry, catalog_root, f"{out_root}/latest")
+        catalog_rows = harvest_job(spark, read_table(spark, root, "workspace_files"), launches, catalog_root)
+    elif catalog_rows is None:
+        catalog_rows = stored_catalog(spark, catalog_root)
+    refresh_latest(spark, root, registry, catalog_rows, catalog_root, f"{out_root}/latest")
     return A.artifact_index(registry, run_files, uploads)
 
 
@@ -198,8 +218,8 @@ def archive_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_publish(spark: SparkSession, root: str) -> DataFrame:
     launches, out = read_table(spark, root, "run_launches"), work_dir(spark, "latest_publish")
-    harvest_job(spark, read_table(spark, root, "workspace_files"), launches, f"{out}/catalog")
-    return refresh_latest(spark, root, R.registry_latest(launches), f"{out}/catalog", f"{out}/latest")
+    rows = harvest_job(spark, read_table(spark, root, "workspace_files"), launches, f"{out}/catalog")
+    return refresh_latest(spark, root, R.registry_latest(launches), rows, f"{out}/catalog", f"{out}/latest")
 
 
 def upload_results(spark: SparkSession, root: str) -> DataFrame:

@@ -86,9 +86,19 @@ def write_json_file(spark: SparkSession, path: str, payload: dict) -> None:
     write_text_file(spark, path, json.dumps(payload, indent=2, ensure_ascii=False) + "\n")
 
 
-def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) -> None:
+def deal_out(df: DataFrame, *columns) -> DataFrame:
+    """``df`` with equal ``columns`` in one task, over a fixed number of tasks.
+
+    Writing many small files takes time, not bytes, but adaptive execution merges tasks by their bytes.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None, small: bool = False) -> None:
     """Append the rows of ``df`` whose ``keys`` are not in the table at ``path`` yet.
 
+    ``small`` says that no partition has many rows; each is then written by one task, and all tasks take part.
+
     Rows already present are never rewritten, so repeating the append after a
     stop adds nothing twice.  Nothing is returned: the anti-join, evaluated
     again after the append, would no longer find the rows it just added.
@@ -103,7 +113,9 @@ def append_new(df: DataFrame, path: str, keys, partition_by=(), schema=None) ->
         # Keys may hold NULLs (e.g. an unfinished run's end time), so they match null-safely.
         cond = [df[k].eqNullSafe(existing[f"__k_{k}"]) for k in keys]
         fresh = df.join(existing, cond, "left_anti")
-    if partition_by:
+    if partition_by and small:
+        writer = deal_out(fresh, *partition_by).write.mode("append").partitionBy(*partition_by)
+    elif partition_by:
         # Rows of a partition are gathered first, or each task would add a file to each partition.
         writer = fresh.hint("rebalance", *map(F.col, partition_by)).write.mode("append").partitionBy(*partition_by)
     else:
@@ -132,7 +144,7 @@ def write_run_records(records: DataFrame, path: str) -> DataFrame:
     spark = records.sparkSession
     records.write.mode("overwrite").parquet(f"{path}/summary")
     stored = spark.read.schema(records.schema).parquet(f"{path}/summary")
-    (stored.withColumn("run", F.col("run_id")).repartition("run")
+    (deal_out(stored.withColumn("run", F.col("run_id")), "run")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run")
      .json(f"{path}/runs", timestampFormat=JSON_TIME))
     return stored

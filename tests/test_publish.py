@@ -193,3 +193,15 @@ def test_archive_writes_each_run_in_one_task(spark, scratch):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert rows == 6 * len(A.ARCHIVE_ALLOWLIST)
     assert count_files(f"{scratch}/archive", ".parquet") == 6
+
+
+def test_new_harvest_is_not_read_back(spark, scratch):
+    """The table has a folder for each run, so the first harvest returns the rows it wrote, and a later one all stored rows."""
+    folder = data_dir("sf0.001")
+    files, launches = read_table(spark, folder, "workspace_files"), read_table(spark, folder, "run_launches")
+    rows = publish.harvest_job(spark, files, launches, scratch)
+    assert rows.inputFiles() == []
+    first = sorted(spark_rows(rows))
+    assert sorted(spark_rows(publish.stored_catalog(spark, scratch))) == first
+    one = first[0][0]
+    assert sorted(spark_rows(publish.harvest_job(spark, files.where(F.col("run_id") == one), launches, scratch))) == first
