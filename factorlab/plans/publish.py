@@ -111,7 +111,7 @@ def archive_job(spark: SparkSession, run_files: DataFrame, archive_root: str) ->
 def add_to_archive(run_files: DataFrame, archive_root: str) -> None:
     """The work of ``archive_job``, without reading the archive's many folders back."""
     listed = A.archivable(run_files.where(F.col("run_id").isNotNull()))
-    append_new(listed, archive_root, ["run_id", "name"], partition_by=("run_id",))
+    append_new(listed, archive_root, ["run_id", "name"], partition_by=("run_id",), small=True)
 
 
 def latest_job(spark: SparkSession, summary: DataFrame, catalog_rows: DataFrame, picks: DataFrame,

@@ -195,6 +195,18 @@ def test_archive_writes_each_run_in_one_task(spark, scratch):
     assert count_files(f"{scratch}/archive", ".parquet") == 6
 
 
+def writing_tasks(folder):
+    import os
+    return {name.split("-")[1] for _, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+
+def test_archive_is_written_by_many_tasks(spark, scratch):
+    """Small files take time, not bytes, so adaptive execution must not leave them to one task."""
+    files = spark.range(60).selectExpr("concat('run-', id) AS run_id", "'events.jsonl' AS name", "1L AS size_bytes")
+    assert publish.archive_job(spark, files, f"{scratch}/archive").count() == 60
+    assert len(writing_tasks(f"{scratch}/archive")) > 2
+
+
 def test_new_harvest_is_not_read_back(spark, scratch):
     """The table has a folder for each run, so the first harvest returns the rows it wrote, and a later one all stored rows."""
     folder = data_dir("sf0.001")
