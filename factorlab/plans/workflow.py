@@ -54,7 +54,7 @@ def full_run_job(spark: SparkSession, root: str, out_root: str, remote_store: st
     failed = status.where(F.col("status") == "failed").select("run_id")
     step("archive_failed", lambda: publish.archive_job(
         spark, read_table(spark, root, "run_files").join(failed, "run_id", "left_semi"), f"{out_root}/upload/archive"))
-    step("upload", lambda: publish.upload_job(spark, root, f"{out_root}/upload", f"{out_root}/catalog"))
+    step("upload", lambda: publish.upload_job(spark, root, f"{out_root}/upload", f"{out_root}/catalog", catalog_rows))
     n_failed = failed.count()
     broken = n_failed or any(status == "failed" for _, status, *_ in report)
     report.append(("run", "failed" if broken else "ok", n_failed, 0.0))
