@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,11 +80,11 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
     """
     rec_path, tot_path = f"{out_root}/records", f"{out_root}/block_totals"
     blocks = ("bucket", "blk")
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS))
 
     def placed(df: DataFrame) -> DataFrame:
         """Rows by partition: small ones share a task and a large one is split over several."""
-        return (df.withColumn("bucket", F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)))
-                .hint("rebalance", *map(F.col, blocks)))
+        return df.withColumn("bucket", bucket).hint("rebalance", *map(F.col, blocks))
 
     def overwrite(df: DataFrame, path: str) -> None:
         (placed(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -93,43 +96,47 @@ def log_events_stream(records_stream: DataFrame, out_root: str, checkpoint: str,
         try:
             write_batch(L.invalid_records(batch), f"{out_root}/quarantine", batch_id)
             arrived = (batch.where(F.col("stream_name").isin(*L.STREAMS))
-                       .withColumn("blk", F.floor(F.col("seq") / F.lit(block))))
+                       .withColumn("blk", F.floor(F.col("seq") / F.lit(block))).withColumn("new", F.lit(True)))
             # Affected blocks come from the batch itself, never from the records new to the table:
             # after the append none would be new.  There is at most one row for each bucket.
-            start = {r["bucket"]: r["from_blk"] for r in
-                     arrived.groupBy(F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).alias("bucket"))
-                     .agg(F.min("blk").alias("from_blk")).collect()}
+            start = arrived.groupBy(bucket.alias("bucket")).agg(F.min("blk").alias("from_blk")).collect()
             if not start:
                 return
-
-            def stored() -> DataFrame:
-                return spark.read.schema(RECORD_SCHEMA).parquet(rec_path).where(F.col("bucket").isin(*start))
-
-            fresh = arrived.dropDuplicates(["run_id", "seq"])
             if path_exists(spark, rec_path):
-                fresh = fresh.join(stored().select("run_id", "seq"), ["run_id", "seq"], "left_anti")
-            placed(fresh).write.mode("append").partitionBy(*blocks).parquet(rec_path)
-            first = spark.createDataFrame(list(start.items()), "bucket bigint, from_blk bigint")
-            recs = (stored().join(F.broadcast(first), "bucket").where(F.col("blk") >= F.col("from_blk"))
-                    .drop("bucket", "from_blk").dropDuplicates(["run_id", "seq"]))
-            decoded = (recs.withColumn("text", decode_utf8("payload"))
-                       .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text")))).persist()
+                # Only folders of affected blocks are read.  Their files are listed here, before the append.
+                affected = reduce(or_, [(F.col("bucket") == r.bucket) & (F.col("blk") >= r.from_blk) for r in start])
+                arrived = arrived.unionByName(spark.read.schema(RECORD_SCHEMA).parquet(rec_path).where(affected)
+                                              .drop("bucket").withColumn("new", F.lit(False)))
+            # All work on a block happens where its records lie, so they move once.  A stored record wins over its copies.
+            rest = [c for c in arrived.columns if c not in ("run_id", "blk", "seq", "new")]
+            recs = (arrived.repartition("run_id", "blk").groupBy("run_id", "blk", "seq")
+                    .agg(F.min_by(F.struct(*rest), "new").alias("record"), F.min("new").alias("new"))
+                    .select("run_id", "blk", "seq", "record.*", "new").sortWithinPartitions("run_id", "blk", "seq")
+                    .withColumn("text", decode_utf8("payload"))
+                    .withColumn("increment", line_increment(F.col("is_chunk"), F.col("text")))).persist()
             try:
+                placed(recs.where("new").drop("new", "text", "increment")).write.mode("append").partitionBy(*blocks).parquet(rec_path)
+                decoded = recs.where("blk IS NOT NULL")
                 totals = decoded.groupBy("run_id", "stream_name", "blk").agg(F.sum("increment").alias("total"))
                 write_batch(totals, tot_path, batch_id)
                 all_totals = latest_per_key(spark, tot_path, ["run_id", "stream_name", "blk"], TOTALS_SCHEMA)
-                offsets = all_totals.withColumn("offset", F.coalesce(F.sum("total").over(
+                offset = F.coalesce(F.sum("total").over(
                     Window.partitionBy("run_id", "stream_name").orderBy("blk")
-                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                within = F.sum("increment").over(Window.partitionBy("run_id", "stream_name", "blk").orderBy("seq"))
-                numbered = (decoded.join(offsets.select("run_id", "stream_name", "blk", "offset"),
-                                         ["run_id", "stream_name", "blk"])
-                            .withColumn("line_count", (F.col("offset") + within).cast("bigint")))
+                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+                # One row for each block, as the records are dealt out.
+                offsets = (all_totals.withColumn("offset", offset).groupBy("run_id", "blk")
+                           .agg(F.map_from_entries(F.collect_list(F.struct("stream_name", "offset"))).alias("offsets")))
+                # Both streams are counted in the order in which the records are kept, so they aren't sorted again.
+                in_order = Window.partitionBy("run_id", "blk").orderBy("seq")
+                of = {name: F.when(F.col("stream_name") == name, F.col("increment")) for name in L.STREAMS}
+                within = F.coalesce(*[F.when(F.col("stream_name") == name, F.sum(own).over(in_order)) for name, own in of.items()])
+                numbered = (decoded.withColumn("within", within).join(offsets, ["run_id", "blk"])
+                            .withColumn("line_count", (F.col("offsets")[F.col("stream_name")] + F.col("within")).cast("bigint")))
                 overwrite(event_rows(numbered).withColumn("blk", F.floor(F.col("seq") / F.lit(block))),
                           f"{out_root}/events")
                 overwrite(L.block_texts(decoded), f"{out_root}/raw_logs")
             finally:
-                decoded.unpersist()
+                recs.unpersist()
         finally:
             batch.unpersist()
 
