Event lines: take each field from a parsed line once

Symptom: stream_event_ingest took 2276 CPU seconds for each GB of event lines, nearly all of them for parsing.
Evidence: The plan took the time from each parsed line 20 times and the level, event and run 6 times, ran four patterns for each time, and removed all white space from a line to see whether it was blank.
Fix: Each field is a column of its own before the checks use it; a time is matched once and cast; a line is blank if a search finds no other character than white space. All jobs that parse event lines share this.
Effect: at 1 GB of input CPU 1826 -> 1111 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 151 -> 74 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8287 -> 4322 s, shuffle 5.41 -> 5.41 GB, spill 1.20 -> 1.73 GB, read 5.69 -> 5.69 GB, longest task 287 -> 124 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1281 -> 1084 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 109 -> 78 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from factorlab.sources.sinks import json_scalar
 
 EVENT_TS_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(\.\d{1,6})?Z\z"
+EVENT_RECORD_COLS = ("ts", "level", "event", "run_id", "workspace_dir", "step", "message")
 EVENT_COLS = ("path", "line_no", "ts", "level", "event", "run_id", "workspace_dir", "step", "message", "data")
 
 
@@ -96,13 +97,8 @@ def single_json_object(line: Column, parsed: Column) -> Column:
 
 
 def parse_event_ts(text: Column) -> Column:
-    date = F.regexp_extract(text, EVENT_TS_PATTERN, 1)
-    time = F.regexp_extract(text, EVENT_TS_PATTERN, 2)
-    frac = F.regexp_extract(text, EVENT_TS_PATTERN, 3)
-    frac = F.rpad(F.when(frac == "", F.lit(".")).otherwise(frac), 7, "0")
-    return F.when(text.rlike(EVENT_TS_PATTERN),
-                  F.try_to_timestamp(F.concat(date, F.lit(" "), time, frac, F.lit("+00:00")),
-                                     F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    """The time that ISO text ending in ``Z`` names, or NULL for other text and impossible times."""
+    return F.when(text.rlike(EVENT_TS_PATTERN), F.try_to_timestamp(text))
 
 
 def parse_event_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
@@ -115,31 +111,28 @@ def parse_event_lines(lines: DataFrame, dedup: bool = True) -> DataFrame:
     # Of a key that a line repeats, the last value counts, as in other JSON parsers.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     distinct = lines.dropDuplicates(["path", "line_no"]) if dedup else lines
-    nonblank = distinct.where(F.regexp_replace("line", r"(?U)\s", "") != "")
+    nonblank = distinct.where(F.col("line").rlike(r"(?U)\S"))
     v = F.col("__v")
-    # The emptied text is a column of its own, so it is computed once per line.
+    # The parsed line, its emptied text and each text field are columns of their own, so each is computed once per line.
     parsed = nonblank.withColumn("__v", F.try_parse_json("line")).withColumn("__e", _empty_strings(F.col("line")))
-    is_object = _object_check(F.col("__e"), v)
-    ts_text = _text(v, "ts")
-    ts = parse_event_ts(ts_text)
-    level, event, run_id = _text(v, "level"), _text(v, "event"), _text(v, "run_id")
+    fields = parsed.select("path", "line_no", "line", "__v", _object_check(F.col("__e"), v).alias("__is_object"),
+                           *[_text(v, name).alias(name) for name in EVENT_RECORD_COLS])
+    timed = fields.withColumn("ts", parse_event_ts(F.col("ts")))
     data_is_object = _type_of(v, "data").startswith("OBJECT")
     data = F.when(data_is_object, F.get_json_object("line", "$.data")).otherwise(F.lit("{}"))
 
-    def missing(c):
-        return c.isNull() | (c == "")
+    def missing(name):
+        return F.col(name).isNull() | (F.col(name) == "")
 
     reason = (F.when(v.isNull(), F.lit("not_json"))
-              .when(~is_object, F.lit("not_object"))
-              .when(ts.isNull(), F.lit("bad_ts"))
-              .when(missing(level), F.lit("missing_level"))
-              .when(missing(event), F.lit("missing_event"))
-              .when(missing(run_id), F.lit("missing_run_id")))
+              .when(~F.col("__is_object"), F.lit("not_object"))
+              .when(F.col("ts").isNull(), F.lit("bad_ts"))
+              .when(missing("level"), F.lit("missing_level"))
+              .when(missing("event"), F.lit("missing_event"))
+              .when(missing("run_id"), F.lit("missing_run_id")))
     # Filters on the fields don't move below a generator, where they would parse each line again.
-    return parsed.select("path", "line_no", "line", F.inline(F.array(F.struct(
-        reason.alias("reason"), ts.alias("ts"), level.alias("level"),
-        event.alias("event"), run_id.alias("run_id"), _text(v, "workspace_dir").alias("workspace_dir"),
-        _text(v, "step").alias("step"), _text(v, "message").alias("message"), data.alias("data")))))
+    return timed.select("path", "line_no", "line", F.inline(F.array(F.struct(
+        reason.alias("reason"), *EVENT_RECORD_COLS, data.alias("data")))))
 
 
 def event_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -150,9 +143,6 @@ def event_scan(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events, quarantine
 
 
-EVENT_RECORD_COLS = ("ts", "level", "event", "run_id", "workspace_dir", "step", "message")
-
-
 def event_line() -> Column:
     """An event's columns as one line of JSON with the eight fields in order.
 

@@ -98,3 +98,27 @@ def test_single_object_check_on_long_escaped_and_wide_lines(spark):
     got = {r.line: r.ok for r in df.select("line", single_json_object(F.col("line"), F.try_parse_json("line"))
                                            .alias("ok")).collect()}
     assert got == cases
+
+
+def test_event_fields_are_taken_from_each_line_once(spark):
+    from factorlab.sources.events import EVENT_RECORD_COLS, parse_event_lines
+    lines = spark.createDataFrame([("/p", 1, "{}")], "path string, line_no long, line string")
+    plan = parse_event_lines(lines, dedup=False)._jdf.queryExecution().optimizedPlan().toString()
+    # Once for its type and once for its text.
+    assert {name: plan.count(f"$.{name},") for name in EVENT_RECORD_COLS} == dict.fromkeys(EVENT_RECORD_COLS, 2)
+
+
+def test_blank_event_lines_and_odd_times(spark):
+    from datetime import datetime
+
+    from factorlab.sources.events import parse_event_lines
+    times = {"2024-02-29T23:59:59Z": datetime(2024, 2, 29, 23, 59, 59), "2024-01-01T00:00:00.12Z": datetime(2024, 1, 1, 0, 0, 0, 120000),
+             "2023-02-29T00:00:00Z": None, "2024-01-01T24:00:00Z": None, "2024-01-01T00:00:60Z": None, "2024-01-01T00:00:00.1234567Z": None,
+             "2024-01-01T00:00:00": None, "2024-01-01T00:00:00+00:00": None, "2024-01-01 00:00:00Z": None, "2024-01-01T00:00:00.Z": None, "": None}
+    texts = [f'{{"ts": "{t}", "level": "INFO", "event": "e", "run_id": "r"}}' for t in times]
+    blank = [None, "", " \t\r\n", "\u00a0\u2003\u0085"]
+    lines = spark.createDataFrame([("/p", k, x) for k, x in enumerate([*texts, *blank, "\u200b", " x "])], "path string, line_no long, line string")
+    rows = sorted(parse_event_lines(lines, dedup=False).selectExpr("line_no", "reason", "CAST(ts AS string) AS ts").collect())
+    assert [tuple(r) for r in rows[:len(times)]] == [
+        (k, None if t else "bad_ts", str(t).rstrip("0") if t and t.microsecond else t and str(t)) for k, t in enumerate(times.values())]
+    assert [(r.line_no, r.reason) for r in rows[len(times):]] == [(len(times) + len(blank), "not_json"), (len(times) + len(blank) + 1, "not_json")]
